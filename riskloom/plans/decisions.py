@@ -87,3 +87,38 @@ def rethreshold_decisions(spark: SparkSession, base: str, threshold: float = 0.5
 
 def score_parity(spark: SparkSession, base: str, tolerance: float = 1e-4) -> DataFrame:
     return sc.score_parity(read_table(spark, base, "scored_events"), tolerance)
+
+
+def shadow_promotion(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, min_shadow_seconds: float = 1800,
+                     max_auc_drop: float = 0.01, record_path: str | None = None) -> DataFrame:
+    """Verdict per staging model: wait, hold, promote or block, from shadow and primary scores
+    on the same labelled events.  With ``record_path`` the verdicts are appended there."""
+    from pyspark.sql import functions as F
+    from riskloom.functions.columns import earliest_row
+    from riskloom.operators.feature_store import ts_lit
+    a = ts_lit(as_of)
+    versions = read_table(spark, base, "model_versions").where(F.col("alias") == "staging")
+    shadow = read_table(spark, base, "shadow_results").where(
+        F.timestamp_micros(F.round(F.col("timestamp") * 1e6).cast("long")) < a)
+    first_shadow = earliest_row(shadow, ["shadow_model_version", "event_id"], ["timestamp", "shadow_score"])
+    labels = lb.labels_before(read_table(spark, base, "fraud_labels"), as_of)
+    prim = scored_first(spark, base).select("event_id", "fraud_score")
+    ev_rows = (first_shadow.join(labels, "event_id").join(prim, "event_id")
+               .select(F.col("shadow_model_version").alias("version"), "shadow_score", "fraud_score", "label"))
+    cand = ev.roc_auc(ev_rows.select(F.col("version").alias("model_version"), F.col("shadow_score")
+                                     .alias("fraud_score"), "label")).select(
+        F.col("model_version").alias("version"), F.col("auc").alias("candidate_auc"))
+    basel = ev.roc_auc(ev_rows.select(F.col("version").alias("model_version"), "fraud_score", "label")).select(
+        F.col("model_version").alias("version"), F.col("auc").alias("baseline_auc"))
+    n = ev_rows.groupBy("version").agg(F.count(F.lit(1)).alias("n_labelled"))
+    j = versions.join(n, "version", "left").join(cand, "version", "left").join(basel, "version", "left")
+    secs = (F.unix_micros(a) - F.unix_micros("registered_at")) / F.lit(1e6)
+    verdict = (F.when(secs < min_shadow_seconds, F.lit("wait")).when(F.col("candidate_auc").isNull(), F.lit("hold"))
+               .when(F.col("candidate_auc") >= F.col("baseline_auc") - F.lit(max_auc_drop), F.lit("promote"))
+               .otherwise(F.lit("block")))
+    out = j.select("version", secs.alias("shadow_seconds"),
+                   F.coalesce("n_labelled", F.lit(0)).cast("long").alias("n_labelled"),
+                   "candidate_auc", "baseline_auc", verdict.alias("verdict"))
+    if record_path:
+        out.withColumn("decided_at", a).write.mode("append").parquet(record_path)
+    return out
