@@ -155,3 +155,10 @@ def retrain_model(spark: SparkSession, base: str, out_dir: str | None = None) ->
             .write.mode("append").parquet(f"{out_dir}/registry")
         return spark.read.parquet(f"{out_dir}/{version}/report")
     return report
+
+
+def riskiest_transactions(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """Which transactions look riskiest given each card's recent activity: velocity frames,
+    point-in-time card and merchant values, a fixed-coefficient score, top k by score then id."""
+    from riskloom.operators.scoring import riskiest
+    return riskiest(features(spark, base), k)
