@@ -46,25 +46,48 @@ def read_topic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_records(raw: DataFrame) -> DataFrame:
+    """Remove stored copies: one row per (topic_partition, msg_offset).
+
+    Keyed on the position only, so the per-record validation that follows stays
+    after the shuffle and runs on all its partitions.
+    """
     return raw.dropDuplicates(["topic_partition", "msg_offset"]).select(*TOPIC_COLUMNS)
 
 
-def _field(name: str) -> tuple[Column, Column, Column]:
-    """(present, json_null, json_type) of one top-level field of the parsed payload ``__v``."""
-    present = F.expr(f"try_variant_get(__v, '$.{name}', 'variant')").isNotNull()
-    is_null = F.expr(f"is_variant_null(try_variant_get(__v, '$.{name}', 'variant'))")
-    jtype = F.expr(f"schema_of_variant(try_variant_get(__v, '$.{name}', 'variant'))")
-    return present, is_null, jtype
+def _sub(name: str) -> Column:
+    """The staged sub-variant of one top-level payload field (null when absent)."""
+    return F.col(f"__f_{name}")
+
+
+def _jtype(name: str) -> Column:
+    return F.col(f"__t_{name}")
+
+
+def _get(name: str, target: str) -> Column:
+    return F.expr(f"try_variant_get(__f_{name}, '$', '{target}')")
 
 
 def _string_of(name: str) -> Column:
-    return F.expr(f"try_variant_get(__v, '$.{name}', 'string')")
+    return _get(name, "string")
 
 
 def _is_number_type(t: Column) -> Column:
     return t.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
+def _stage_fields(records: DataFrame, value_col: str) -> DataFrame:
+    """Parse each payload once, then pull each field's sub-variant and JSON type once.
+
+    Separate projections keep Spark from re-parsing the payload for every
+    reference to a field.
+    """
+    keep = [F.col(c) for c in records.columns]
+    parsed = records.select(*keep, F.expr(f"try_parse_json({value_col})").alias("__v"))
+    subs = parsed.select(*keep, "__v", *[F.expr(f"try_variant_get(__v, '$.{n}', 'variant')").alias(f"__f_{n}")
+                                        for n in TRANSACTION_COLUMNS])
+    return subs.select("*", *[F.expr(f"schema_of_variant(__f_{n})").alias(f"__t_{n}") for n in TRANSACTION_COLUMNS])
+
+
 def with_payload_checks(records: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add ``errors`` (sorted rule codes) and the parsed field values to each record.
 
@@ -72,47 +95,43 @@ def with_payload_checks(records: DataFrame, value_col: str = "msg_value") -> Dat
     ``missing_F`` for a required field that is absent or null and ``bad_F`` for a
     present value of the wrong type or domain.
     """
-    df = records.withColumn("__v", F.expr(f"try_parse_json({value_col})"))
+    base_cols = records.columns
+    df = _stage_fields(records, value_col)
     is_object = F.col("__v").isNotNull() & F.col(value_col).rlike(r"^\s*\{")
 
-    info = {}
-    for name in TRANSACTION_COLUMNS:
-        info[name] = _field(name)
+    def present(n):
+        return _sub(n).isNotNull()
 
-    checks = []
-    for name in REQUIRED_FIELDS:
-        present, is_null, _ = info[name]
-        checks.append(F.when(~present | is_null, F.lit(f"missing_{name}")))
+    def is_null(n):
+        return _jtype(n) == "VOID"
 
-    def usable(name):
-        present, is_null, _ = info[name]
-        return present & ~is_null
+    def usable(n):
+        return present(n) & ~is_null(n)
 
-    for name in ("card_id", "merchant_id", "country_code", "pos_type"):
-        checks.append(F.when(usable(name) & (info[name][2] != "STRING"), F.lit(f"bad_{name}")))
-    for name in ("event_id", "currency"):
-        present, is_null, jtype = info[name]
-        checks.append(F.when(present & (is_null | (jtype != "STRING")), F.lit(f"bad_{name}")))
+    checks = [F.when(~present(n) | is_null(n), F.lit(f"missing_{n}")) for n in REQUIRED_FIELDS]
+    for n in ("card_id", "merchant_id", "country_code", "pos_type"):
+        checks.append(F.when(usable(n) & (_jtype(n) != "STRING"), F.lit(f"bad_{n}")))
+    for n in ("event_id", "currency"):
+        checks.append(F.when(present(n) & (is_null(n) | (_jtype(n) != "STRING")), F.lit(f"bad_{n}")))
 
     ts_text = _string_of("timestamp")
-    ts_ok = (info["timestamp"][2] == "STRING") & ts_text.rlike(_ISO_TIME) & _parse_iso(ts_text).isNotNull()
+    ts_ok = (_jtype("timestamp") == "STRING") & ts_text.rlike(_ISO_TIME) & _parse_iso(ts_text).isNotNull()
     checks.append(F.when(usable("timestamp") & ~ts_ok, F.lit("bad_timestamp")))
 
-    cat_ok = (info["merchant_category"][2] == "STRING") & _string_of("merchant_category").isin(*MERCHANT_CATEGORIES)
+    cat_ok = (_jtype("merchant_category") == "STRING") & _string_of("merchant_category").isin(*MERCHANT_CATEGORIES)
     checks.append(F.when(usable("merchant_category") & ~cat_ok, F.lit("bad_merchant_category")))
 
-    amt_type = info["amount"][2]
+    amt_type = _jtype("amount")
     amt_text = _string_of("amount")
     amt_is_text = (amt_type == "STRING") & amt_text.rlike(_NUMBER_TEXT)
-    amt_double = F.when(_is_number_type(amt_type), F.expr("try_variant_get(__v, '$.amount', 'double')")) \
-        .when(amt_is_text, F.expr("try_cast(trim(try_variant_get(__v, '$.amount', 'string')) as double)"))
+    amt_double = F.when(_is_number_type(amt_type), _get("amount", "double")) \
+        .when(amt_is_text, F.trim(amt_text).try_cast("double"))
     amt_ok = amt_double.isNotNull() & (amt_double > 0) & ~F.isnan(amt_double)
     checks.append(F.when(usable("amount") & ~amt_ok, F.lit("bad_amount")))
 
-    mcc_type = info["mcc"][2]
-    mcc_int = F.when(mcc_type.isin(*_INT_TYPES), F.expr("try_variant_get(__v, '$.mcc', 'int')")) \
-        .when((mcc_type == "STRING") & _string_of("mcc").rlike(_INTEGER_TEXT),
-              F.expr("try_cast(trim(try_variant_get(__v, '$.mcc', 'string')) as int)"))
+    mcc_type = _jtype("mcc")
+    mcc_int = F.when(mcc_type.isin(*_INT_TYPES), _get("mcc", "int")) \
+        .when((mcc_type == "STRING") & _string_of("mcc").rlike(_INTEGER_TEXT), F.trim(_string_of("mcc")).try_cast("int"))
     checks.append(F.when(usable("mcc") & mcc_int.isNull(), F.lit("bad_mcc")))
 
     errors = F.when(~is_object, F.array(F.lit("not_json"))) \
@@ -120,8 +139,8 @@ def with_payload_checks(records: DataFrame, value_col: str = "msg_value") -> Dat
 
     # Amount: exact decimal of the JSON text rounded half away from zero to 2 places.
     amt_decimal = F.when(_is_number_type(amt_type) & (amt_type != "DOUBLE") & (amt_type != "FLOAT"),
-                         F.expr("try_variant_get(__v, '$.amount', 'decimal(38,12)')")) \
-        .when(amt_is_text, F.expr("try_cast(trim(try_variant_get(__v, '$.amount', 'string')) as decimal(38,12))"))
+                         _get("amount", "decimal(38,12)")) \
+        .when(amt_is_text, F.trim(amt_text).try_cast("decimal(38,12)"))
     amount = F.coalesce(F.round(amt_decimal, 2).cast("double"), F.round(amt_double, 2))
 
     parsed = F.struct(
@@ -136,7 +155,7 @@ def with_payload_checks(records: DataFrame, value_col: str = "msg_value") -> Dat
         _string_of("pos_type").alias("pos_type"),
         mcc_int.alias("mcc"),
     )
-    return df.withColumn("errors", errors).withColumn("parsed", parsed).drop("__v")
+    return df.select(*base_cols, errors.alias("errors"), parsed.alias("parsed"))
 
 
 def _parse_iso(text: Column) -> Column:
