@@ -1,11 +1,12 @@
-"""Running totals in a global order without gathering a group into one task.
+"""Running totals and averages in a global order without gathering a group into one task.
 
 A window partitioned by a group key sends each group to a single task; with
 few, large groups (a model version, a class, a configuration) that is no
-longer parallel.  ``running_sums`` instead range-partitions rows by (group,
-order), sums inside each partition with Arrow batches, and adds to each row the
-totals of all earlier partitions of its group.  Those per-partition totals have
-at most (partitions + groups) rows, so their broadcast is bounded.
+longer parallel.  Here the rows are cut into consecutive ranges first.  The
+borders of the ranges are values, fixed before any plan uses them, and each row
+carries the number of its range as a column.  So every branch of a plan, and
+every repeated task, sees the same ranges.  A window then runs inside each
+(group, range), and the totals of the group's earlier ranges are added.
 """
 
 from __future__ import annotations
@@ -17,120 +18,117 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.session import checkpointed
+
+SAMPLES_PER_RANGE = 30
+
+
+def range_borders(df: DataFrame, keys: list[str], ranges: int) -> list[tuple]:
+    """Up to ``ranges - 1`` ascending values of ``keys`` that cut ``df`` into about equal ranges.
+
+    The borders come from a random sample of bounded size.  They set how even
+    the ranges are, never which rows a result holds.
+    """
+    sample = df.select(*keys).orderBy(F.rand(7)).limit(ranges * SAMPLES_PER_RANGE)
+    rows = [tuple(r) for r in sample.orderBy(*keys).collect()]
+    picked = [rows[i * len(rows) // ranges] for i in range(1, ranges)] if rows else []
+    return list(dict.fromkeys(picked))
+
+
+def range_number(df: DataFrame, keys: list[str], borders: list[tuple]) -> Column:
+    """How many borders are less than or equal to the row's keys, found by binary search."""
+    if not borders:
+        return F.lit(0)
+    kinds = [df.schema[k].dataType for k in keys]
+    names = [f"k{i}" for i in range(len(keys))]
+    table = F.array(*[F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(b, kinds, names)]) for b in borders])
+    row = F.struct(*[F.col(k).alias(n) for k, n in zip(keys, names)])
+    steps = [1 << i for i in reversed(range(len(borders).bit_length()))]
+
+    def step(found: Column, size: Column) -> Column:
+        at = found + size
+        return F.when((at <= len(borders)) & (F.try_element_at(table, at) <= row), at).otherwise(found)
+
+    return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0), step)
+
+
+def in_ranges(df: DataFrame, group_cols: list[str], order: list[Column],
+              ranges: int | None = None) -> tuple[DataFrame, list[str]]:
+    """``df`` with its order columns ``_o0``, ``_o1`` ... and the number of its range, ``_range``.
+
+    The input is written to the session's checkpoint folder once, as it is read
+    for the borders, for the totals and for the result.
+    """
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = [f"_o{i}" for i in range(len(order))]
+    staged = checkpointed(df.select("*", *[o.alias(nm) for o, nm in zip(order, names)]))
+    keys = [*group_cols, *names]
+    return staged.withColumn("_range", range_number(staged, keys, range_borders(staged, keys, n))), names
+
+
+def _same(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(right[f"_r_{c}"])
+    return cond
+
 
 def running_sums(df: DataFrame, group_cols: list[str], order: list[Column], sum_cols: list[str],
-                 num_partitions: int | None = None, prefix: str = "cum_") -> DataFrame:
+                 ranges: int | None = None, prefix: str = "cum_") -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows of the same group up to and including this row.
 
-    ``order`` must make rows of a group totally ordered (add a unique column to break ties).
+    ``order`` must make rows of a group totally ordered (add a unique column to
+    break ties).  Nulls count as zero; whole numbers are summed exactly.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_names = [f"_o{i}" for i in range(len(order))]
-    staged = df.select("*", *[o.alias(nm) for o, nm in zip(order, order_names)])
-    ranged = (staged.repartitionByRange(n, *[F.col(g) for g in group_cols], *[F.col(o) for o in order_names])
-              .sortWithinPartitions(*group_cols, *order_names)
-              .withColumn("_pid", F.spark_partition_id()))
-
-    cum_names = [f"{prefix}{c}" for c in sum_cols]
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField(c, T.DoubleType()) for c in cum_names])
-
-    def local_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Rows arrive sorted by group, so only a batch's first group can continue
-        # the previous batch's last group.
-        prev_key, prev_tot = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vals = {c: pdf[c].astype("float64").fillna(0.0) for c in sum_cols}
-            if group_cols:
-                keys = pdf[group_cols]
-                grouper = [keys[g] for g in group_cols]
-                for c, name in zip(sum_cols, cum_names):
-                    pdf[name] = vals[c].groupby(grouper, sort=False).cumsum().values
-                if prev_key is not None:
-                    same = pd.Series(True, index=pdf.index)
-                    for g, v in zip(group_cols, prev_key):
-                        same &= keys[g] == v
-                    for name, t in zip(cum_names, prev_tot):
-                        pdf.loc[same, name] += t
-            else:
-                for c, name in zip(sum_cols, cum_names):
-                    pdf[name] = vals[c].cumsum().values + (prev_tot[cum_names.index(name)] if prev_tot else 0.0)
-            last = pdf.iloc[-1]
-            prev_key = tuple(last[g] for g in group_cols)
-            prev_tot = [float(last[name]) for name in cum_names]
-            yield pdf
-
-    local = ranged.mapInPandas(local_sums, out_schema)
-
-    totals = ranged.groupBy("_pid", *group_cols).agg(
-        *[F.sum(F.col(c).cast("double")).alias(f"_t_{c}") for c in sum_cols])
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *group_cols,
-                            *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0.0)).alias(f"_off_{c}")
+    ranged, names = in_ranges(df, group_cols, order, ranges)
+    keys = [*group_cols, "_range"]
+    value = {c: F.coalesce(F.col(c), F.lit(0)) for c in sum_cols}
+    upto = Window.partitionBy(*keys).orderBy(*names).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(value[c]).over(upto).alias(f"_s_{c}") for c in sum_cols])
+    totals = ranged.groupBy(*keys).agg(*[F.sum(value[c]).alias(f"_t_{c}") for c in sum_cols])
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                            *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}")
                               for c in sum_cols])
-    # The offsets table has at most (partitions + groups) rows.
-    joined = local.join(F.broadcast(offsets), ["_pid", *group_cols], "inner") if group_cols \
-        else local.join(F.broadcast(offsets), ["_pid"], "inner")
-    result = joined.select(*df.columns, *[(F.col(nm) + F.col(f"_off_{c}")).alias(nm)
-                                          for c, nm in zip(sum_cols, cum_names)])
-    return result
+    return local.join(offsets, _same(local, offsets, keys)).select(
+        *[local[c] for c in df.columns],
+        *[(F.col(f"_s_{c}") + F.col(f"_off_{c}")).alias(f"{prefix}{c}") for c in sum_cols])
 
 
 def running_ema(df: DataFrame, group_cols: list[str], order: list[Column], value_col: str,
-                alpha: float, out_col: str, num_partitions: int | None = None) -> DataFrame:
+                alpha: float, out_col: str, ranges: int | None = None) -> DataFrame:
     """Exponential average r = alpha * value + (1 - alpha) * r per group in ``order``, from r = 0.
 
-    Each range partition computes its local average from zero; the average
-    entering a partition is carried from earlier partitions through a table of
-    one row per (partition, group), and adds ``(1 - alpha)^k * carry`` to the
-    k-th row of the partition.
+    Each range computes its own average from zero.  The average with which the
+    group enters a range follows from the last averages of its earlier ranges,
+    and adds ``(1 - alpha)^k`` of itself to the k-th row.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged, names = in_ranges(df, group_cols, order, ranges)
     decay = 1.0 - alpha
-    order_names = [f"_o{i}" for i in range(len(order))]
-    staged = df.select("*", *[o.alias(nm) for o, nm in zip(order, order_names)])
-    ranged = (staged.repartitionByRange(n, *[F.col(g) for g in group_cols], *[F.col(o) for o in order_names])
-              .sortWithinPartitions(*group_cols, *order_names)
-              .withColumn("_pid", F.spark_partition_id()))
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.DoubleType()),
-                                                      T.StructField("_k", T.LongType())])
+    keys = [*group_cols, "_range"]
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.DoubleType()),
+                                                  T.StructField("_k", T.LongType())])
 
     def local_ema(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev_key, r, k = None, 0.0, 0
+        last, r, k = None, 0.0, 0
         for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = list(zip(*[pdf[g].tolist() for g in group_cols])) if group_cols else [()] * len(pdf)
-            vals = pdf[value_col].astype("float64").fillna(0.0).tolist()
-            loc, ks = [], []
-            for key, v in zip(keys, vals):
-                if key != prev_key:
-                    prev_key, r, k = key, 0.0, 0
-                r = alpha * v + decay * r
-                k += 1
-                loc.append(r)
-                ks.append(k)
-            pdf["_local"] = loc
-            pdf["_k"] = ks
-            yield pdf
-
-    local = ranged.mapInPandas(local_ema, out_schema)
-    ends = (local.groupBy("_pid", *group_cols)
-            .agg(F.max_by("_local", "_k").alias("r_end"), F.max("_k").alias("length")))
-    # One row per (partition, group): small enough to fold in order on the driver.
-    rows = sorted(ends.collect(), key=lambda r: (tuple(r[g] for g in group_cols), r["_pid"]))
-    carries, state = [], {}
-    for row in rows:
-        key = tuple(row[g] for g in group_cols)
-        c = state.get(key, 0.0)
-        carries.append((*key, row["_pid"], float(c)))
-        state[key] = float(row["r_end"]) + decay ** int(row["length"]) * c
-    carry_schema = T.StructType([ranged.schema[g] for g in group_cols]
-                                + [T.StructField("_pid", T.IntegerType()), T.StructField("_carry", T.DoubleType())])
-    carry_df = spark.createDataFrame(carries, carry_schema)
-    joined = local.join(F.broadcast(carry_df), [*group_cols, "_pid"], "inner")
-    return joined.select(*df.columns,
-                         (F.col("_local") + F.pow(F.lit(decay), F.col("_k")) * F.col("_carry")).alias(out_col))
+            averages, places = [], []
+            values = pdf[value_col].astype("float64").fillna(0.0)
+            for *key, v in zip(*[pdf[c] for c in keys], values):
+                if key != last:
+                    last, r, k = key, 0.0, 0
+                r, k = alpha * v + decay * r, k + 1
+                averages.append(r)
+                places.append(k)
+            yield pdf.assign(_local=averages, _k=places)
+
+    local = (ranged.repartition(*[F.col(k) for k in keys]).sortWithinPartitions(*keys, *names)
+             .mapInPandas(local_ema, schema))
+    ends = local.groupBy(*keys).agg(F.max_by("_local", "_k").alias("average"), F.max("_k").alias("rows"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    past = F.collect_list(F.struct("average", F.pow(F.lit(decay), F.col("rows")).alias("left"))).over(earlier)
+    entering = ends.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           F.aggregate(past, F.lit(0.0), lambda r, x: x["average"] + x["left"] * r).alias("_enter"))
+    return local.join(entering, _same(local, entering, keys)).select(
+        *[local[c] for c in df.columns],
+        (F.col("_local") + F.pow(F.lit(decay), F.col("_k")) * F.col("_enter")).alias(out_col))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (coalescing
 # small shuffles, splitting skewed join partitions), and Arrow for the few
@@ -45,26 +45,30 @@ def shared_dir(spark: SparkSession) -> str:
     A local session without that setting gets a fresh temporary folder, which
     is then registered as the session's checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if path:
-        return path
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    path = tempfile.mkdtemp(prefix="riskloom-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        path = tempfile.mkdtemp(prefix="riskloom-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty sub-folder of the shared folder for one run of a job."""
-    base = shared_dir(spark)
-    if "://" in base and not base.startswith("file:"):
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    local = base[len("file:"):] if base.startswith("file:") else base
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+    """The path of a new sub-folder of the shared folder, for one run of a job.
+
+    Spark's writers create it where the path leads, so nothing is made here.
+    """
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder.
+
+    What reads the result neither repeats the work nor depends on the executors
+    that did it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
