@@ -59,3 +59,14 @@ def earliest_row(df, key: list[str], order: list[str]):
     agg = df.groupBy(*key).agg(
         F.min_by(F.struct(*others), F.struct(*order)).alias("_first"))
     return agg.select(*key, "_first.*").select(*cols)
+
+
+def json_object(text: str) -> Column:
+    """The JSON object that column ``text`` holds, as a variant; null if it holds anything else or more.
+
+    The parser stops after a first value.  So the text is read as the first of two
+    array elements: what follows the object would have to be a comma.
+    """
+    pair = f"try_parse_json(concat('[', {text}, ',true]'))"
+    whole = f"try_variant_get({pair}, '$[1]', 'boolean') AND {text} RLIKE '^\\\\s*[{{]'"
+    return F.expr(f"CASE WHEN {whole} THEN try_variant_get({pair}, '$[0]', 'variant') END")

@@ -72,7 +72,7 @@ def ks_statistics(base_vals: DataFrame, cur_vals: DataFrame, group: list[str] |
     totals = counts.groupBy(*keys).agg(F.sum("b").alias("n_base"), F.sum("c").alias("n_cur"))
     cum = running_sums(counts, keys, [F.col("value")], ["b", "c"])
     diffs = cum.join(totals, keys).select(
-        *keys, F.abs(F.col("cum_b") / F.col("n_base") - F.col("cum_c") / F.col("n_cur")).alias("d"))
+        *keys, F.abs(F.try_divide("cum_b", "n_base") - F.try_divide("cum_c", "n_cur")).alias("d"))
     return totals.join(diffs.groupBy(*keys).agg(F.max("d").alias("ks_stat")), keys, "left")
 
 
@@ -190,7 +190,7 @@ def categorical_drift(base_rows: DataFrame, cur_rows: DataFrame, features=CATEGO
     eb, ec = F.col("nb") * col_tot / grand, F.col("nc") * col_tot / grand
     chi_cell = (F.when(eb > 0, (F.col("b") - eb) ** 2 / eb).otherwise(0.0)
                 + F.when(ec > 0, (F.col("c") - ec) ** 2 / ec).otherwise(0.0))
-    p, q = F.col("b") / F.col("nb"), F.col("c") / F.col("nc")
+    p, q = F.try_divide("b", "nb"), F.try_divide("c", "nc")
     mid = (p + q) / 2
 
     def kl_term(s):
@@ -210,8 +210,9 @@ def categorical_drift(base_rows: DataFrame, cur_rows: DataFrame, features=CATEGO
 
 
 def _psi(shares: DataFrame) -> Column:
-    r = F.greatest(F.col("r"), F.lit(SHARE_FLOOR))
-    c = F.greatest(F.col("c"), F.lit(SHARE_FLOOR))
+    """Null when a side holds no rows."""
+    r = F.when(F.col("r").isNotNull(), F.greatest(F.col("r"), F.lit(SHARE_FLOOR)))
+    c = F.when(F.col("c").isNotNull(), F.greatest(F.col("c"), F.lit(SHARE_FLOOR)))
     return F.sum((c - r) * F.log(c / r))
 
 
@@ -226,8 +227,8 @@ def target_psi(base_rows: DataFrame, cur_rows: DataFrame) -> DataFrame:
     flag_tot = flag.agg(F.sum("nb").alias("tb"), F.sum(F.col("n") - F.col("nb")).alias("tc"))
     flag_sh = (cats.join(flag, "is_fraud", "left").withColumn("_k", F.lit(0))
                .join(F.broadcast(flag_tot.withColumn("_k", F.lit(0))), "_k")
-               .select((F.coalesce("nb", F.lit(0)) / F.col("tb")).alias("r"),
-                       ((F.coalesce("n", F.lit(0)) - F.coalesce("nb", F.lit(0))) / F.col("tc")).alias("c")))
+               .select(F.try_divide(F.coalesce("nb", F.lit(0)), "tb").alias("r"),
+                       F.try_divide(F.coalesce("n", F.lit(0)) - F.coalesce("nb", F.lit(0)), "tc").alias("c")))
     flag_psi = flag_sh.agg(_psi(flag_sh).alias("psi")).select(F.lit("is_fraud").alias("column"), "psi")
 
     scores = sides.where(F.col("fraud_score").isNotNull() & ~F.isnan("fraud_score"))
@@ -240,8 +241,8 @@ def target_psi(base_rows: DataFrame, cur_rows: DataFrame) -> DataFrame:
     bins = spark.range(10).select(F.col("id").cast("int").alias("bin"))
     tot = per_bin.agg(F.sum("nb").alias("tb"), F.sum(F.col("n") - F.col("nb")).alias("tc")).withColumn("_k", F.lit(0))
     sh = (bins.join(per_bin, "bin", "left").withColumn("_k", F.lit(0)).join(F.broadcast(tot), "_k")
-          .select((F.coalesce("nb", F.lit(0)) / F.col("tb")).alias("r"),
-                  ((F.coalesce("n", F.lit(0)) - F.coalesce("nb", F.lit(0))) / F.col("tc")).alias("c")))
+          .select(F.try_divide(F.coalesce("nb", F.lit(0)), "tb").alias("r"),
+                  F.try_divide(F.coalesce("n", F.lit(0)) - F.coalesce("nb", F.lit(0)), "tc").alias("c")))
     score_psi = sh.agg(_psi(sh).alias("psi")).select(F.lit("fraud_score").alias("column"), "psi")
     return flag_psi.unionByName(score_psi)
 
@@ -299,20 +300,21 @@ def drift_by_window(base_rows: DataFrame, cur_rows: DataFrame, cur_start=CUR_STA
                     min_effect: float = 0.0, alpha: float = 0.05) -> DataFrame:
     """KS drift of each numeric feature for one-hour windows every 15 minutes against the whole baseline.
 
-    Windows are aligned to the UTC clock and clipped to the current period; a
-    row falls in every window that covers it.  Between two consecutive values
+    Windows are aligned to the UTC clock; a row falls in every window that covers
+    it.  A window that reaches beyond the current period holds the period's rows
+    only.  It ends with the period, and keeps its own start, which names it.  Between two consecutive values
     of a window the window's CDF is flat while the baseline's rises, so the
     statistic is the largest of |Fb(v) - Fc(v)| and |Fb(v-) - Fc(previous v)|
     over the window's own values: the baseline CDF is only needed at those
     values, which a running sum over the union of both sides provides.
     """
-    s, e = ts_lit(cur_start), ts_lit(cur_end)
+    e = ts_lit(cur_end)
     win = F.window("timestamp", f"{width_minutes} minutes", f"{step_minutes} minutes")
     cur = (feature_values(cur_rows, features).select(win.alias("w"), "feature", "value")
-           .select(F.greatest(F.col("w.start"), s).alias("window_start"),
+           .select(F.col("w.start").alias("window_start"),
                    F.least(F.col("w.end"), e).alias("window_end"), "feature", "value"))
     n_rows = (cur_rows.select(win.alias("w"))
-              .select(F.greatest(F.col("w.start"), s).alias("window_start"))
+              .select(F.col("w.start").alias("window_start"))
               .groupBy("window_start").agg(F.count(F.lit(1)).alias("n")))
     base_counts = (feature_values(base_rows, features).groupBy("feature", "value")
                    .agg(F.count(F.lit(1)).alias("b")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import json_object
 from riskloom.functions.constants import (
     FEATURE_NAMES, MERCHANT_CATEGORIES, POS_TYPES, UNKNOWN_CATEGORY_CODE, UNKNOWN_POS_CODE, VELOCITY_FIELDS,
 )
@@ -29,78 +30,61 @@ _INT32 = ("hour_of_day", "day_of_week")
 _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def _sub(path: str) -> Column:
-    return F.expr(f"try_variant_get(__v, '{path}', 'variant')")
-
-
-def _jtype(path: str) -> Column:
-    return F.expr(f"schema_of_variant(try_variant_get(__v, '{path}', 'variant'))")
-
-
 def _is_number(t: Column) -> Column:
     return t.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def _integral(path: str, t: Column) -> Column:
-    """True when the value is a JSON integer (an integral decimal such as 5.0 counts too)."""
-    as_dec = F.expr(f"try_variant_get(__v, '{path}', 'decimal(38,10)')")
-    return t.isin(*_INT_TYPES) | (t.startswith("DECIMAL") & (as_dec == F.floor(as_dec)))
-
-
-def _field_ok(path: str, kind: str) -> Column:
-    present = _sub(path).isNotNull()
-    is_null = F.expr(f"is_variant_null(try_variant_get(__v, '{path}', 'variant'))")
-    t = _jtype(path)
+def _value(name: str, kind: str) -> Column:
+    """The staged field as its type; null where it does not fit."""
     if kind in ("str", "optstr"):
-        good = t == "STRING"
-    elif kind in ("int", "optint"):
-        good = _integral(path, t)
-    else:
-        good = _is_number(t)
-    allow_null = kind.startswith("opt")
-    return ~present | (is_null & F.lit(allow_null)) | (~is_null & good)
+        return F.expr(f"try_variant_get(`__f_{name}`, '$', 'string')")
+    if kind in ("int", "optint"):
+        exact = F.expr(f"try_variant_get(`__f_{name}`, '$', 'decimal(38,10)')")
+        return F.when(exact == F.floor(exact), exact.try_cast("int" if name in _INT32 else "bigint"))
+    return F.expr(f"try_variant_get(`__f_{name}`, '$', 'double')")
 
 
-def _value(path: str, kind: str, name: str) -> Column:
-    if kind in ("str", "optstr"):
-        return F.expr(f"try_variant_get(__v, '{path}', 'string')")
-    if kind in ("int", "optint"):
-        target = "int" if name in _INT32 else "bigint"
-        return F.expr(f"try_variant_get(__v, '{path}', 'decimal(38,10)')").cast(target)
-    return F.expr(f"try_variant_get(__v, '{path}', 'double')")
+def _field_ok(name: str, kind: str) -> Column:
+    """Absent, or of the right type and in its range; only optional fields may be null."""
+    t = F.col(f"__t_{name}")
+    typed = t == "STRING" if kind in ("str", "optstr") else _is_number(t)
+    right = typed & _value(name, kind).isNotNull()
+    return t.isNull() | ((t == "VOID") & F.lit(kind.startswith("opt"))) | ((t != "VOID") & right)
 
 
 def decode_requests(requests: DataFrame, body: str = "body", key: str = "request_id") -> DataFrame:
-    """One row per request: ``valid``, ``reason`` and the decoded fields (null when invalid)."""
-    df = requests.select(key, F.expr(f"try_parse_json({body})").alias("__v"), F.col(body).alias("__body"))
-    is_object = F.col("__v").isNotNull() & F.col("__body").rlike(r"^\s*\{")
-    checks = [(name, _field_ok(f"$.{name}", kind)) for name, kind, _ in REQUEST_FIELDS]
-    vel_t = _jtype("$.velocity")
-    vel_present = _sub("$.velocity").isNotNull() & (vel_t != "VOID")
-    checks.append(("velocity", ~vel_present | vel_t.startswith("OBJECT")))
-    for n in VELOCITY_FIELDS:
-        checks.append((f"velocity.{n}", ~vel_present | _field_ok(f"$.velocity.{n}", "float")))
+    """One row per request: ``valid``, ``reason`` and the decoded fields (null when invalid).
+
+    A body is parsed once and each field taken out once, in projections of their
+    own, so that checks and values share them.
+    """
+    fields = [(name, f"$.{name}", kind) for name, kind, _ in REQUEST_FIELDS]
+    fields += [(f"nested_{n}", f"$.velocity.{n}", "float") for n in VELOCITY_FIELDS] + [("velocity", "$.velocity", "object")]
+    parsed = requests.select(key, json_object(body).alias("__v"))
+    taken = parsed.select(key, F.col("__v").isNotNull().alias("__object"),
+                          *[F.expr(f"try_variant_get(__v, '{path}', 'variant')").alias(f"__f_{name}") for name, path, _ in fields])
+    typed = taken.select("*", *[F.expr(f"schema_of_variant(`__f_{name}`)").alias(f"__t_{name}") for name, _, _ in fields])
+
+    nested = F.col("__t_velocity").isNotNull() & (F.col("__t_velocity") != "VOID")
+    checks = [(name, _field_ok(name, kind)) for name, kind, _ in REQUEST_FIELDS]
+    checks.append(("velocity", ~nested | F.col("__t_velocity").startswith("OBJECT")))
+    checks += [(f"velocity.{n}", ~nested | _field_ok(f"nested_{n}", "float")) for n in VELOCITY_FIELDS]
     bad = F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks]))
-    valid = is_object & (F.size(bad) == 0)
-    reason = F.when(~is_object, F.lit("not_a_json_object")) \
-        .when(~valid, F.concat(F.lit("wrong_type:"), F.array_join(bad, ",")))
+    checked = typed.select("*", bad.alias("__bad")).select("*", (F.col("__object") & (F.size("__bad") == 0)).alias("valid"))
+    reason = F.when(~F.col("__object"), F.lit("not_a_json_object")).when(
+        ~F.col("valid"), F.concat(F.lit("wrong_type:"), F.array_join("__bad", ",")))
 
-    cols = []
+    values = {}
     for name, kind, default in REQUEST_FIELDS:
-        v = _value(f"$.{name}", kind, name)
-        if default is not None:
-            v = F.coalesce(v, F.lit(default))
-        out_name = name if not name.startswith("velocity_") else f"flat_{name[len('velocity_'):]}"
-        cols.append(F.when(valid, v).alias(out_name))
+        v = _value(name, kind) if default is None else F.coalesce(_value(name, kind), F.lit(default))
+        values[f"flat_{name[len('velocity_'):]}" if name.startswith("velocity_") else name] = v
     for n in VELOCITY_FIELDS:
-        nested = F.when(vel_present, F.coalesce(_value(f"$.velocity.{n}", "float", n), F.lit(0.0)))
-        cols.append(F.when(valid, nested).alias(f"nested_{n}"))
-    decoded = df.select(key, valid.alias("valid"), reason.alias("reason"), *cols)
-    order = [key, "valid", "event_id", "timestamp", "timestamp_unix_ms", "timestamp_epoch_ms", "hour_of_day",
+        values[f"nested_{n}"] = F.when(nested, F.coalesce(_value(f"nested_{n}", "float"), F.lit(0.0)))
+    order = ["event_id", "timestamp", "timestamp_unix_ms", "timestamp_epoch_ms", "hour_of_day",
              "day_of_week", "card_id", "merchant_id", "merchant_category", "amount", "currency", "country_code",
              "pos_type", "mcc", *[f"nested_{n}" for n in VELOCITY_FIELDS], *[f"flat_{n}" for n in VELOCITY_FIELDS],
-             "card_risk_score", "merchant_fraud_rate_30d", "merchant_avg_amount", "card_avg_spend_30d", "reason"]
-    return decoded.select(*order)
+             "card_risk_score", "merchant_fraud_rate_30d", "merchant_avg_amount", "card_avg_spend_30d"]
+    return checked.select(key, "valid", *[F.when(F.col("valid"), values[c]).alias(c) for c in order], reason.alias("reason"))
 
 
 def resolve_velocity(decoded: DataFrame, key: str = "request_id") -> DataFrame:

@@ -9,6 +9,8 @@ from riskloom.functions.columns import earliest_row, md5_bucket, round_half_up
 from riskloom.functions.ordered import running_ema
 from riskloom.operators.feature_store import DEFAULT_AS_OF, ts_lit
 
+ARCHIVED_THRESHOLD = 0.5
+
 
 def highest_risk_events(scored_first: DataFrame, final: DataFrame, k: int = 100) -> DataFrame:
     """Per UTC day the k highest-scored events (ties by event id), with the eventual outcome.
@@ -88,10 +90,16 @@ def ensemble_score(scored: DataFrame, weight: float = 0.3) -> DataFrame:
 
 
 def rethreshold_decisions(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Re-decide every archived scoring at ``threshold`` in the service's response form."""
+    """Re-decide every archived scoring at ``threshold`` in the service's response form.
+
+    Archived scores are rounded.  One that equals the threshold it was decided at
+    may have been just below, and its archived flag tells.
+    """
+    at_archived = F.lit(threshold == ARCHIVED_THRESHOLD) & (F.col("fraud_score") == F.lit(threshold))
+    flag = F.when(at_archived, F.col("is_fraud")).otherwise(F.col("fraud_score") >= F.lit(threshold))
     return scored.select(
         "event_id", "scored_at", round_half_up(F.col("fraud_score"), 6).alias("fraud_score"),
-        (F.col("fraud_score") >= F.lit(threshold)).alias("is_fraud"), "model_version",
+        flag.alias("is_fraud"), "model_version",
         round_half_up(F.col("inference_latency_ms"), 2).alias("inference_latency_ms"))
 
 

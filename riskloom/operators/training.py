@@ -27,10 +27,11 @@ from riskloom.operators import evaluation as ev
 from riskloom.operators.feature_store import CARD_VALUES, MERCHANT_VALUES, point_in_time_join
 from riskloom.operators.requests import category_code, pos_code, ratio_to
 from riskloom.operators.velocity import velocity_features
+from riskloom.session import checkpointed
 
 GBT_PARAMS = dict(maxDepth=6, stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8",
-                  seed=42, maxBins=64, minInstancesPerNode=1, lossType="logistic")
-FULL_ROUNDS = 300
+                  seed=42, maxBins=64, minInstancesPerNode=5, lossType="logistic")
+FULL_ROUNDS, FIRST_ROUNDS, PATIENCE = 300, 40, 20
 CV_ROUNDS = 100
 
 
@@ -108,20 +109,45 @@ def _assembled(df: DataFrame) -> DataFrame:
                                       .otherwise(F.lit(1.0))) if "is_fraud" in df.columns else df)
 
 
-def fit_gbt(train_rows: DataFrame, rounds: int, validation: Column | None = None,
-            validation_tol: float = 0.0) -> GBTClassificationModel:
-    """Fit boosted trees on rows with the 21 features and ``is_fraud``.
+def fit_gbt(train_rows: DataFrame, rounds: int) -> GBTClassificationModel:
+    """Fit boosted trees on rows with the 21 features and ``is_fraud``."""
+    gbt = GBTClassifier(**GBT_PARAMS, maxIter=rounds, featuresCol="features_vec", labelCol="is_fraud", weightCol="_w")
+    return gbt.fit(_assembled(train_rows.withColumn("is_fraud", F.col("is_fraud").cast("double"))))
 
-    With ``validation`` (a boolean column marking held-out rows) training stops
-    early once the held-out loss stops improving.
+
+def rounds_until_patience_ends(losses: list[float], patience: int) -> tuple[int, int | None]:
+    """(rounds up to the best, rounds fitted): fitting ends ``patience`` rounds after the last new lowest loss.
+
+    The second is None if the losses end first.
+    """
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        if i - best == patience:
+            return best + 1, i + 1
+    return best + 1, None
+
+
+def fit_with_patience(rows: DataFrame, held: DataFrame, patience: int = PATIENCE,
+                      most: int = FULL_ROUNDS) -> tuple[GBTClassificationModel, list[float], int]:
+    """The model of the rounds up to the lowest loss on ``held``, the loss after each round, and how many are kept.
+
+    The loss is the mean of -ln(p), p being the probability of the true label.  A
+    longer fit repeats the rounds of a shorter one, so fits double in length until
+    the patience ends within one.
     """
-    df = train_rows
-    params = dict(GBT_PARAMS, maxIter=rounds, featuresCol="features_vec", labelCol="is_fraud", weightCol="_w")
-    if validation is not None:
-        df = df.withColumn("_val", validation)
-        params.update(validationIndicatorCol="_val", validationTol=validation_tol)
-    gbt = GBTClassifier(**params)
-    return gbt.fit(_assembled(df.withColumn("is_fraud", F.col("is_fraud").cast("double"))))
+    if held.isEmpty():  # nothing says when to stop
+        return fit_gbt(rows, CV_ROUNDS), [], CV_ROUNDS
+    even = _assembled(held.withColumn("is_fraud", F.col("is_fraud").cast("double"))).withColumn("_w", F.lit(1.0))
+    rounds = FIRST_ROUNDS
+    while True:
+        model = fit_gbt(rows, rounds)
+        losses = [loss / 2 for loss in model.evaluateEachIteration(even)]  # MLlib doubles the logistic loss
+        kept, fitted = rounds_until_patience_ends(losses, patience)
+        if fitted or rounds >= most:
+            return (model if kept == rounds else fit_gbt(rows, kept)), losses[:fitted], kept
+        rounds = min(most, 2 * rounds)
 
 
 def predict(model: GBTClassificationModel, rows: DataFrame, keep: list[str]) -> DataFrame:
@@ -155,7 +181,7 @@ def feature_importance(model: GBTClassificationModel, spark, k: int = 10) -> Dat
 def cross_validate(train: DataFrame, folds: DataFrame, k: int = 5, rounds: int = CV_ROUNDS,
                    parallelism: int = 5) -> DataFrame:
     """Fit one model per fold on the other folds (in parallel jobs) and summarise AUC and AP."""
-    data = train.join(folds.select("event_id", "fold"), "event_id").cache()
+    data = checkpointed(train.join(folds.select("event_id", "fold"), "event_id"))
 
     def run(fold: int) -> DataFrame:
         model = fit_gbt(data.where(F.col("fold") != fold), rounds)
@@ -178,7 +204,7 @@ def cross_validate(train: DataFrame, folds: DataFrame, k: int = 5, rounds: int =
 
 
 class ModelCache:
-    """Fitted models kept per process, keyed by their training input, so jobs share one fit."""
+    """Fitted models kept per process, keyed by a digest of their training rows, so jobs on equal data share one fit."""
 
     _lock = threading.Lock()
     _models: dict = {}

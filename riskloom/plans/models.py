@@ -14,6 +14,7 @@ from riskloom.operators import requests as rq
 from riskloom.operators import scored as sc
 from riskloom.operators import training as tr
 from riskloom.plans.transactions import transactions
+from riskloom.session import checkpointed, job_dir
 from riskloom.sources.tables import read_table
 
 MODEL_NAME = "gbt-fraud"
@@ -55,18 +56,45 @@ def _split_rows(spark: SparkSession, base: str) -> DataFrame:
     return train.join(tr.holdout_split(train), "event_id")
 
 
+def _fitted(spark: SparkSession, base: str):
+    """(model, validation losses, rounds kept, split rows) for the table's training rows.
+
+    A new model is saved in the shared folder, with its validation metrics beside it.
+    """
+    rows = checkpointed(_split_rows(spark, base))
+    digest = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+
+    def fit():
+        held = rows.where(F.col("split") == "validation")
+        model, losses, kept = tr.fit_with_patience(rows.where(F.col("split") == "train"), held)
+        folder = job_dir(spark, MODEL_NAME)
+        model.write().save(f"{folder}/model")
+        scored = tr.predict(model, held, ["event_id", "is_fraud"]).select(
+            F.lit(MODEL_NAME).alias("model_version"), F.col("p").alias("fraud_score"), F.col("is_fraud").alias("label"))
+        table = ev.score_table(scored)
+        (ev.threshold_metrics(scored, (0.5,)).join(ev.roc_auc_from_table(table).drop("n_pos", "n_neg"), "model_version", "left")
+         .join(ev.average_precision_from_table(table), "model_version", "left").write.parquet(f"{folder}/metrics"))
+        return model, losses, kept
+
+    return *tr.ModelCache.get(tuple(digest), fit), rows
+
+
 def trained_model(spark: SparkSession, base: str):
     """The model fitted on the time-ordered train split, stopping early on the validation split."""
-    def fit():
-        rows = _split_rows(spark, base).cache()
-        return tr.fit_gbt(rows, tr.FULL_ROUNDS, validation=F.col("split") == "validation")
-    return tr.ModelCache.get((base, "holdout"), fit)
+    return _fitted(spark, base)[0]
+
+
+def train_classifier_patience(spark: SparkSession, base: str) -> DataFrame:
+    """The validation loss after each round of training, and which rounds the model keeps."""
+    _, losses, kept, _ = _fitted(spark, base)
+    return spark.createDataFrame([(i + 1, float(loss), i < kept) for i, loss in enumerate(losses)],
+                                 "round int, val_logloss double, kept boolean")
 
 
 def train_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Validation rows scored by the model trained on the train split."""
-    model = trained_model(spark, base)
-    val = _split_rows(spark, base).where(F.col("split") == "validation")
+    model, _, _, rows = _fitted(spark, base)
+    val = rows.where(F.col("split") == "validation")
     return tr.predict(model, val, ["event_id", "is_fraud"]).select(
         "event_id", "is_fraud", F.col("p").alias("fraud_score"))
 
@@ -117,8 +145,7 @@ def retrain_model(spark: SparkSession, base: str, out_dir: str | None = None) ->
     headers, the model is saved and the registry row is appended.
     """
     version = tr.new_version()
-    rows = _split_rows(spark, base)
-    model = trained_model(spark, base)
+    model, _, _, rows = _fitted(spark, base)
     val = tr.predict(model, rows.where(F.col("split") == "validation"), ["event_id", "is_fraud"])
     ev_rows = val.select(F.lit(version).alias("model_version"), F.col("p").alias("fraud_score"),
                          F.col("is_fraud").alias("label"))

@@ -4,16 +4,21 @@ folder it resumes from its checkpoint and adds nothing already written."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import DAY_MS, HOUR_MS
 from riskloom.operators import feature_store as fs
+from riskloom.operators import labels as lb
+from riskloom.operators import scored as sc
 from riskloom.operators import telemetry as tm
+from riskloom.operators.velocity import velocity_frames
 from riskloom.session import job_dir
 from riskloom.sources import topic
 from riskloom.sources.tables import read_table, table_path
-from riskloom.streaming.runner import read_table_stream, run_to_sink
+from riskloom.streaming.runner import read_table_stream, run_in_batches, run_to_sink
 from riskloom.streaming.velocity import stream_velocity_frames
 
 
@@ -22,23 +27,54 @@ def _dirs(spark: SparkSession, name: str, work: str | None) -> tuple[str, str]:
     return f"{root}/data", f"{root}/_checkpoint"
 
 
+def _unwritten(rows: DataFrame, before: DataFrame | None, key: list[str]) -> DataFrame:
+    return rows if before is None else rows.join(before.select(*key), key, "left_anti")
+
+
 def read_transaction_topic(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """The topic from its earliest offset as string records, identical stored copies once."""
-    stream = read_table_stream(spark, table_path(base, "txn_messages"))
-    deduped = (stream.withWatermark("broker_ts", "1 hour")
-               .dropDuplicatesWithinWatermark(["topic_partition", "msg_offset"])
-               .select(*topic.TOPIC_COLUMNS))
+    """The topic from its earliest offset as string records, identical stored copies once.
+
+    Copies share their broker time, so each batch is compared with what was
+    written for its days only.
+    """
+    def fresh(rows: DataFrame, before: DataFrame | None) -> DataFrame:
+        dated = topic.dedupe_records(rows).withColumn("broker_date", F.to_date("broker_ts"))
+        return _unwritten(dated, before, ["broker_date", "topic_partition", "msg_offset"])
+
     data, ckpt = _dirs(spark, "topic", work)
-    run_to_sink(deduped, data, ckpt)
-    return spark.read.parquet(data).select(*topic.TOPIC_COLUMNS)
+    stream = read_table_stream(spark, table_path(base, "txn_messages"))
+    return run_in_batches(stream, data, ckpt, fresh, ("broker_date",)).select(*topic.TOPIC_COLUMNS)
+
+
+def _parsed_stream(spark: SparkSession, base: str) -> DataFrame:
+    return topic.parsed_records(read_table_stream(spark, table_path(base, "txn_messages")))
 
 
-def _parsed_stream(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+def _velocity_batches(spark: SparkSession, base: str, root: str,
+                      finish: Callable[[DataFrame], DataFrame] = lambda frames: frames) -> DataFrame:
+    """Transactions with their velocity, computed as they arrive; rejected records go to ``root``/quarantine.
+
+    A batch's new transactions are framed together with those of their cards that
+    were written before, from 24 hours before the card's earliest new one.  A
+    redelivery repeats its payload, so it is looked for on its event date.
+    """
+    def frames(rows: DataFrame, before: DataFrame | None) -> DataFrame:
+        parsed = topic.parse_transactions(rows).select(*topic.TRANSACTION_COLUMNS)
+        new = _unwritten(parsed.withColumn("event_date", F.to_date("timestamp")), before, ["event_date", "event_id"])
+        new = new.withColumn("_new", F.lit(True))
+        both = new
+        if before is not None:
+            since = new.groupBy("card_id").agg((F.min("timestamp") - F.expr("INTERVAL 24 HOURS")).alias("_since"))
+            past = before.join(since, "card_id").where(F.col("timestamp") >= F.col("_since"))
+            both = new.unionByName(past.select(*topic.TRANSACTION_COLUMNS, "event_date", F.lit(False).alias("_new")))
+        return finish(velocity_frames(both).where("_new").drop("_new"))
+
+    def reject(rows: DataFrame, number: int) -> None:
+        _, rejected = topic.split_valid(topic.dedupe_records(rows))
+        rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
+
     stream = read_table_stream(spark, table_path(base, "txn_messages"))
-    if quarantine:
-        _, rejected = topic.split_valid(stream)
-        run_to_sink(rejected, f"{quarantine}/data", f"{quarantine}/_checkpoint")
-    return topic.parsed_records(stream)
+    return run_in_batches(stream, f"{root}/data", f"{root}/_checkpoint", frames, ("event_date",), reject)
 
 
 VELOCITY_OUT = ("event_id", "timestamp", "card_id", "tx_count_1m", "tx_count_5m", "tx_count_1h", "tx_count_24h",
@@ -47,11 +83,8 @@ VELOCITY_OUT = ("event_id", "timestamp", "card_id", "tx_count_1m", "tx_count_5m"
 
 
 def stream_velocity(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Per-card velocity from keyed state over the topic stream (state pruned to 24 h)."""
-    v = stream_velocity_frames(_parsed_stream(spark, base), DAY_MS, delivery_order=False)
-    data, ckpt = _dirs(spark, "velocity", work)
-    run_to_sink(v.select(*VELOCITY_OUT), data, ckpt)
-    return spark.read.parquet(data).select(*VELOCITY_OUT)
+    """Per-card velocity over the topic stream, one row per transaction, written once."""
+    return _velocity_batches(spark, base, work or job_dir(spark, "velocity")).select(*VELOCITY_OUT)
 
 
 def stream_velocity_late(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -69,18 +102,18 @@ ENRICHED = (*topic.TRANSACTION_COLUMNS, "tx_count_1m", "tx_count_5m", "tx_count_
 
 
 def stream_enrich_transactions(spark: SparkSession, base: str, snapshot_at=fs.DEFAULT_AS_OF,
-                               work: str | None = None, available_now: bool = True) -> DataFrame:
-    """Topic stream -> validation (rejects to a quarantine sink) -> velocity state ->
-    card and merchant snapshot lookups (stream-static joins) -> enriched sink, exactly once.
-    Continuous runs trigger every 10 seconds."""
-    root = work or job_dir(spark, "enrich")
-    parsed = _parsed_stream(spark, base, quarantine=f"{root}/quarantine")
-    v = stream_velocity_frames(parsed, DAY_MS, delivery_order=False)
+                               work: str | None = None) -> DataFrame:
+    """Topic stream with velocity and the card and merchant snapshots' values, exactly once.
+
+    Rejected records go to a quarantine beside the result.
+    """
     cards = fs.latest_card_features(read_table(spark, base, "card_stats"), snapshot_at)
     merchants = fs.latest_merchant_features(read_table(spark, base, "merchant_stats"), snapshot_at)
-    enriched = fs.enrich_merchant(fs.enrich_card(v, cards), merchants).select(*ENRICHED)
-    run_to_sink(enriched, f"{root}/data", f"{root}/_checkpoint", available_now=available_now)
-    return spark.read.parquet(f"{root}/data").select(*ENRICHED)
+
+    def enrich(frames: DataFrame) -> DataFrame:
+        return fs.enrich_merchant(fs.enrich_card(frames, cards), merchants).select(*ENRICHED, "event_date")
+
+    return _velocity_batches(spark, base, work or job_dir(spark, "enrich"), enrich).select(*ENRICHED)
 
 
 def stream_score_transactions(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -111,30 +144,30 @@ def stream_score_transactions(spark: SparkSession, base: str, work: str | None =
 
 
 def stream_traffic_counters(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Per-minute request counters over the request log stream; each window emitted once closed."""
-    log = read_table_stream(spark, table_path(base, "score_requests")).withWatermark("received_at", "2 minutes")
-    counts = (log.groupBy(F.window("received_at", "1 minute"), tm.outcome(F.col("status_code")).alias("outcome"),
-                          "path").agg(F.count(F.lit(1)).alias("requests"))
-              .select(F.col("window.start").alias("window_start"), "outcome", "path", "requests"))
+    """Per-minute request counters over the request log stream.
+
+    Each batch writes its own counts, and a minute's counts are the sum of them.
+    """
     data, ckpt = _dirs(spark, "traffic", work)
-    run_to_sink(counts, data, ckpt)
-    return spark.read.parquet(data)
+    stream = read_table_stream(spark, table_path(base, "score_requests"))
+    counts = run_in_batches(stream, data, ckpt, lambda log, _: tm.traffic_counters(log))
+    return counts.groupBy("window_start", "outcome", "path").agg(F.sum("requests").alias("requests"))
 
 
 def stream_alerts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Per-minute histogram buckets and error counts kept in streaming state (10-minute
-    watermark) and appended once each minute closes; alert runs are derived from them."""
-    root = work or job_dir(spark, "alerts")
-    log = read_table_stream(spark, table_path(base, "score_requests")).withWatermark("received_at", "10 minutes")
-    per_min = (log.select(F.date_trunc("minute", "received_at").alias("minute0"), "received_at",
-                          tm.score_time(log).alias("t"), "status_code")
-               .groupBy(F.window("received_at", "1 minute"))
-               .agg(*[F.count_if(tm.bucket_index(F.col("t")) == i).alias(f"b{i}") for i in range(20)],
-                    F.count_if(F.col("status_code") == 200).alias("ok"),
-                    F.count_if(F.col("status_code") == 500).alias("errors"))
-               .select(F.col("window.start").alias("minute_start"), "*").drop("window"))
-    run_to_sink(per_min, f"{root}/minutes", f"{root}/_checkpoint")
-    return alerts_from_minutes(spark.read.parquet(f"{root}/minutes"))
+    """Alert runs from per-minute histogram buckets and error counts that each batch adds to."""
+    def minutes(log: DataFrame, _) -> DataFrame:
+        # A request on the full minute still belongs to the minute that ends there.
+        ended = F.date_trunc("minute", F.col("received_at") - F.expr("INTERVAL 1 MICROSECOND"))
+        timed = log.select(ended.alias("minute_start"), tm.bucket_index(tm.score_time(log)).alias("b"),
+                           tm.score_time(log).isNotNull().alias("scored"), "status_code")
+        return timed.groupBy("minute_start").agg(
+            *[F.count_if(F.col("scored") & (F.col("b") == i)).alias(f"b{i}") for i in range(20)],
+            F.count_if(F.col("status_code") == 200).alias("ok"), F.count_if(F.col("status_code") == 500).alias("errors"))
+
+    data, ckpt = _dirs(spark, "alerts", work)
+    stream = read_table_stream(spark, table_path(base, "score_requests"))
+    return alerts_from_minutes(run_in_batches(stream, data, ckpt, minutes).drop("batch"))
 
 
 def alerts_from_minutes(m: DataFrame) -> DataFrame:
@@ -165,50 +198,30 @@ def alerts_from_minutes(m: DataFrame) -> DataFrame:
     return tm.sustained_alerts(p95, err)
 
 
+def _landed(spark: SparkSession, base: str, root: str, table: str) -> DataFrame:
+    """A table's rows as its stream brought them so far."""
+    stream = read_table_stream(spark, table_path(base, table))
+    return run_in_batches(stream, f"{root}/{table}", f"{root}/_checkpoint_{table}", lambda rows, _: rows).drop("batch")
+
+
 def stream_shadow_comparison(spark: SparkSession, base: str, work: str | None = None,
                              max_delay_minutes: int = 10) -> DataFrame:
-    """Shadow results joined to primary scorings as both stream in, within a bounded delay.
+    """Shadow results beside primary scores as both arrive, one row per shadowed event.
 
-    Join state is bounded by watermarks on both sides; matched pairs go to a sink, and
-    the result gives every shadowed event once, with primary columns null when no
-    primary scoring arrived in time.
+    An event's earliest shadow result pairs with its earliest scoring if it came at
+    most ``max_delay_minutes`` later.  Both streams are kept, so neither has to wait.
     """
-    from riskloom.functions.columns import earliest_row
     root = work or job_dir(spark, "shadow")
-    shadow = (read_table_stream(spark, table_path(base, "shadow_results"))
-              .withColumn("shadow_at", F.timestamp_micros(F.round(F.col("timestamp") * 1e6).cast("long")))
-              .withWatermark("shadow_at", f"{max_delay_minutes} minutes"))
-    scored = (read_table_stream(spark, table_path(base, "scored_events"))
-              .select(F.col("event_id").alias("p_event_id"), "scored_at", "model_version", "fraud_score", "is_fraud")
-              .withWatermark("scored_at", f"{max_delay_minutes} minutes"))
-    cond = ((F.col("event_id") == F.col("p_event_id")) & (F.col("shadow_at") >= F.col("scored_at"))
-            & (F.col("shadow_at") <= F.col("scored_at") + F.expr(f"INTERVAL {max_delay_minutes} MINUTES")))
-    pairs = shadow.join(scored, cond, "inner").select(
-        "event_id", "shadow_at", "shadow_score", "scored_at", "model_version", "fraud_score", "is_fraud")
-    run_to_sink(pairs, f"{root}/pairs", f"{root}/_checkpoint")
-    matched = earliest_row(spark.read.parquet(f"{root}/pairs"), ["event_id"], ["scored_at", "shadow_at"])
-    first_shadow = earliest_row(read_table(spark, base, "shadow_results"), ["event_id"], ["timestamp", "shadow_score"])
-    j = first_shadow.join(matched.select("event_id", "model_version", "fraud_score", "is_fraud"), "event_id", "left")
-    return j.select("event_id", "model_version", "fraud_score", "is_fraud", "shadow_model_version", "shadow_score",
-                    "shadow_is_fraud", (F.col("shadow_score") - F.col("fraud_score")).alias("score_diff"),
-                    (F.col("shadow_is_fraud") != F.col("is_fraud")).alias("disagree"),
-                    F.timestamp_micros(F.round(F.col("timestamp") * 1e6).cast("long")).alias("shadow_at"))
-
-
-def stream_label_join(spark: SparkSession, base: str, max_delay_days: int = 90,
-                      work: str | None = None) -> DataFrame:
-    """Outcomes joined to scored events as labels stream in, state bounded by the allowed delay."""
-    from riskloom.operators import labels as lb
+    first = lb.first_scorings(_landed(spark, base, root, "scored_events"))
+    compared = sc.shadow_comparison(_landed(spark, base, root, "shadow_results"), first)
+    timed = compared.join(first.select("event_id", "scored_at"), "event_id", "left")
+    timely = F.col("shadow_at") <= F.col("scored_at") + F.expr(f"INTERVAL {max_delay_minutes} MINUTES")
+    primary = ("model_version", "fraud_score", "is_fraud", "score_diff", "disagree")
+    return timed.select(*[F.when(timely, F.col(c)).alias(c) if c in primary else F.col(c) for c in compared.columns])
+
+
+def stream_label_join(spark: SparkSession, base: str, max_delay_days: int = 90, work: str | None = None) -> DataFrame:
+    """Outcomes attached to scored events as both arrive, one row per event."""
     root = work or job_dir(spark, "labels")
-    scored = (read_table_stream(spark, table_path(base, "scored_events"))
-              .select("event_id", "timestamp", "scored_at", "fraud_score", "is_fraud", "model_version")
-              .withWatermark("timestamp", "1 hour"))
-    reports = (read_table_stream(spark, table_path(base, "fraud_labels"))
-               .select(F.col("event_id").alias("l_event_id"), "label", "reported_at")
-               .withWatermark("reported_at", "1 hour"))
-    cond = ((F.col("event_id") == F.col("l_event_id")) & (F.col("reported_at") >= F.col("timestamp"))
-            & (F.col("reported_at") <= F.col("timestamp") + F.make_dt_interval(F.lit(max_delay_days))))
-    pairs = scored.join(reports, cond, "inner").select("event_id", "label", "reported_at")
-    run_to_sink(pairs, f"{root}/pairs", f"{root}/_checkpoint")
-    first = lb.first_scorings(read_table(spark, base, "scored_events"))
-    return lb.attach_labels(first, spark.read.parquet(f"{root}/pairs"), max_delay_days)
+    return lb.attach_labels(lb.first_scorings(_landed(spark, base, root, "scored_events")),
+                            _landed(spark, base, root, "fraud_labels"), max_delay_days)

@@ -16,5 +16,10 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<base>/<name>.parquet`` with its own schema."""
+    """Read one Parquet table ``<base>/<name>.parquet`` with its own schema.
+
+    Stored times are UTC, and so are the hours and days that jobs derive from
+    them, whatever zone the caller's session had.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(base, name))

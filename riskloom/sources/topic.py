@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import json_object
 from riskloom.functions.constants import MERCHANT_CATEGORIES
 from riskloom.sources.tables import read_table
 
@@ -82,7 +83,7 @@ def _stage_fields(records: DataFrame, value_col: str) -> DataFrame:
     reference to a field.
     """
     keep = [F.col(c) for c in records.columns]
-    parsed = records.select(*keep, F.expr(f"try_parse_json({value_col})").alias("__v"))
+    parsed = records.select(*keep, json_object(value_col).alias("__v"))
     subs = parsed.select(*keep, "__v", *[F.expr(f"try_variant_get(__v, '$.{n}', 'variant')").alias(f"__f_{n}")
                                         for n in TRANSACTION_COLUMNS])
     return subs.select("*", *[F.expr(f"schema_of_variant(__f_{n})").alias(f"__t_{n}") for n in TRANSACTION_COLUMNS])
@@ -97,7 +98,7 @@ def with_payload_checks(records: DataFrame, value_col: str = "msg_value") -> Dat
     """
     base_cols = records.columns
     df = _stage_fields(records, value_col)
-    is_object = F.col("__v").isNotNull() & F.col(value_col).rlike(r"^\s*\{")
+    is_object = F.col("__v").isNotNull()
 
     def present(n):
         return _sub(n).isNotNull()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,3 +41,31 @@ def run_to_sink(df: DataFrame, sink: str, checkpoint: str, output_mode: str = "a
     if available_now:
         q.awaitTermination()
     return q
+
+
+def run_in_batches(stream: DataFrame, sink: str, checkpoint: str,
+                   make: Callable[[DataFrame, DataFrame | None], DataFrame],
+                   partition_by: tuple[str, ...] = (), aside: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Write ``make(new rows, rows written before)`` of each micro-batch to its own part of ``sink``.
+
+    Nothing waits for a watermark, so input that ends, lags or comes late is not
+    lost.  A batch repeated after a stop replaces its own part, and sees only the
+    parts before it.  ``aside`` may write something else about the same rows.
+    Returns all of the sink once the input present at start is processed.
+    """
+    spark = stream.sparkSession
+
+    def write(rows: DataFrame, number: int) -> None:
+        rows.persist()
+        try:
+            before = spark.read.parquet(sink).where(f"batch < {number}") if number else None
+            make(rows, before).write.mode("overwrite").partitionBy(*partition_by).parquet(f"{sink}/batch={number}")
+            if aside:
+                aside(rows, number)
+        finally:
+            rows.unpersist()
+
+    query = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(sink)

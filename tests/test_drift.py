@@ -76,3 +76,17 @@ def test_quality_profile_note(spark):
     assert rows["card_risk_score"].issue is True
     assert rows["card_risk_score"].note == "card_risk_score: 5.9% missing"
     assert rows["amount"].note is None
+
+
+def test_an_empty_window_gives_no_statistics(spark, sf001):
+    from riskloom.operators import drift
+    rows = spark.read.parquet(f"{sf001}/scored_events.parquet")
+    for job in (drift.numeric_drift, drift.categorical_drift):
+        assert all(r["drifted"] is None for r in job(rows, rows.where("false")).collect())
+    assert all(r["psi"] is None for r in drift.target_psi(rows, rows.where("false")).collect())
+
+
+def test_each_window_has_each_feature_once(spark, sf001):
+    from riskloom.plans import monitoring
+    out = monitoring.drift_by_window(spark, sf001)
+    assert out.count() == out.select("window_start", "feature").distinct().count() > 0

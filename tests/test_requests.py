@@ -49,3 +49,10 @@ def test_feature_vector_known_answer(spark):
         (120.0, 3.0, 0.4, 1.5, 2.0)
     assert a.tx_count_1h == 7.0 and a.merchant_category_encoded == 8.0 and a.pos_type_encoded == 3.0
     assert v["b"].amount_vs_avg_ratio == 50.0
+
+
+def test_numbers_out_of_range_and_text_after_the_object_are_rejected(spark):
+    d = decode(spark, ['{"hour_of_day": 3000000000}', '{"amount": 3} garbage', '{"amount": 3} {"amount": 4}', ' {"amount": 3} ',
+                       '{"amount": 3}]', '[{"amount": 3}]', '{"timestamp_unix_ms": 1e30}'])
+    assert [d[f"r{i}"].valid for i in range(7)] == [False, False, False, True, False, False, False]
+    assert d["r1"].reason == "not_a_json_object"

@@ -23,11 +23,38 @@ def test_topic_reader_keeps_each_record_once(spark, sf0001):
     assert streams.read_transaction_topic(spark, sf0001, work=work).count() == got.count()
 
 
-def test_traffic_counters_stream_equals_batch(spark, sf0001):
+def test_traffic_counters_and_alerts_equal_batch(spark, sf0001):
     from riskloom.plans import service
-    work = tempfile.mkdtemp(prefix="stream-traffic-")
-    s = streams.stream_traffic_counters(spark, sf0001, work=work)
-    b = service.traffic_counters(spark, sf0001).select(*s.columns)
-    # Windows still open when the input ends are not yet emitted; every emitted one is final.
-    assert s.exceptAll(b).count() == 0
-    assert s.count() >= b.count() - 3
+    for stream, batch in ((streams.stream_traffic_counters, service.traffic_counters),
+                          (streams.stream_alerts, service.sustained_alerts)):
+        s = stream(spark, sf0001, work=tempfile.mkdtemp(prefix="stream-log-"))
+        b = batch(spark, sf0001).select(*s.columns)
+        assert s.exceptAll(b).count() == b.exceptAll(s).count() == 0
+
+
+def test_lagging_partitions_and_late_redeliveries(spark, sf0001, tmp_path):
+    """The topic arrives in two increments: first half of its partitions, then the rest and the first records again."""
+    raw = spark.read.parquet(f"{sf0001}/txn_messages.parquet")
+    source, work = str(tmp_path / "txn_messages.parquet"), str(tmp_path)
+    early = raw.where("topic_partition < 6")
+    early.write.parquet(source)
+    streams.read_transaction_topic(spark, str(tmp_path), work=f"{work}/topic")
+    streams.stream_velocity(spark, str(tmp_path), work=f"{work}/velocity")
+    again = early.orderBy("broker_ts").limit(50)
+    again.unionByName(raw.where("topic_partition >= 6")).write.mode("append").parquet(source)
+    records = streams.read_transaction_topic(spark, str(tmp_path), work=f"{work}/topic")
+    assert records.count() == raw.dropDuplicates(["topic_partition", "msg_offset"]).count()
+    frames = streams.stream_velocity(spark, str(tmp_path), work=f"{work}/velocity")
+    batch = transactions.velocity_features(spark, sf0001)
+    assert frames.count() == frames.select("event_id").distinct().count() == batch.count()
+    both = frames.select("event_id", "tx_count_24h").join(batch.select("event_id", batch["tx_count_24h"].alias("n")), "event_id")
+    assert both.where("tx_count_24h > n or tx_count_24h < 1").count() == 0
+
+
+def test_joined_streams_equal_batch(spark, sf0001):
+    from riskloom.plans import decisions
+    s = streams.stream_label_join(spark, sf0001)
+    b = decisions.attach_labels(spark, sf0001).select(*s.columns)
+    assert s.exceptAll(b).count() == b.exceptAll(s).count() == 0
+    shadow, plain = streams.stream_shadow_comparison(spark, sf0001), decisions.shadow_comparison(spark, sf0001)
+    assert shadow.columns == plain.columns and shadow.count() == plain.count()
