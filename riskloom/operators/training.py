@@ -14,6 +14,7 @@ import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -31,7 +32,7 @@ from riskloom.session import checkpointed
 
 GBT_PARAMS = dict(maxDepth=6, stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8",
                   seed=42, maxBins=64, minInstancesPerNode=5, lossType="logistic")
-FULL_ROUNDS, FIRST_ROUNDS, PATIENCE = 300, 40, 20
+FULL_ROUNDS, PATIENCE = 300, 20
 CV_ROUNDS = 100
 
 
@@ -115,39 +116,43 @@ def fit_gbt(train_rows: DataFrame, rounds: int) -> GBTClassificationModel:
     return gbt.fit(_assembled(train_rows.withColumn("is_fraud", F.col("is_fraud").cast("double"))))
 
 
-def rounds_until_patience_ends(losses: list[float], patience: int) -> tuple[int, int | None]:
-    """(rounds up to the best, rounds fitted): fitting ends ``patience`` rounds after the last new lowest loss.
-
-    The second is None if the losses end first.
-    """
+def rounds_until_patience_ends(losses: list[float], patience: int) -> tuple[int, int]:
+    """(rounds up to the best, rounds looked at): the search ends ``patience`` rounds after the last new lowest loss."""
     best = 0
     for i, loss in enumerate(losses):
         if loss < losses[best]:
             best = i
         if i - best == patience:
             return best + 1, i + 1
-    return best + 1, None
+    return best + 1, len(losses)
+
+
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model of only the first ``rounds`` trees."""
+    gateway, fitted = SparkContext._gateway, model._java_obj
+    trees = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(fitted.trees()[:rounds], model.treeWeights)):
+        trees[i], weights[i] = tree, weight
+    kind = gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return model._copyValues(GBTClassificationModel(kind(model.uid, trees, weights, model.numFeatures, model.numClasses)))
 
 
 def fit_with_patience(rows: DataFrame, held: DataFrame, patience: int = PATIENCE,
                       most: int = FULL_ROUNDS) -> tuple[GBTClassificationModel, list[float], int]:
     """The model of the rounds up to the lowest loss on ``held``, the loss after each round, and how many are kept.
 
-    The loss is the mean of -ln(p), p being the probability of the true label.  A
-    longer fit repeats the rounds of a shorter one, so fits double in length until
-    the patience ends within one.
+    The loss is the mean of -ln(p), p being the probability of the true label.  All
+    rounds are fitted once; those after the patience ended are left out.  Without
+    held rows, nothing says when to stop, and all rounds are kept.
     """
-    if held.isEmpty():  # nothing says when to stop
-        return fit_gbt(rows, CV_ROUNDS), [], CV_ROUNDS
+    model = fit_gbt(rows, most)
+    if held.isEmpty():
+        return model, [], most
     even = _assembled(held.withColumn("is_fraud", F.col("is_fraud").cast("double"))).withColumn("_w", F.lit(1.0))
-    rounds = FIRST_ROUNDS
-    while True:
-        model = fit_gbt(rows, rounds)
-        losses = [loss / 2 for loss in model.evaluateEachIteration(even)]  # MLlib doubles the logistic loss
-        kept, fitted = rounds_until_patience_ends(losses, patience)
-        if fitted or rounds >= most:
-            return (model if kept == rounds else fit_gbt(rows, kept)), losses[:fitted], kept
-        rounds = min(most, 2 * rounds)
+    losses = [loss / 2 for loss in model.evaluateEachIteration(even)]  # MLlib doubles the logistic loss
+    kept, looked_at = rounds_until_patience_ends(losses, patience)
+    return first_rounds(model, kept), losses[:looked_at], kept
 
 
 def predict(model: GBTClassificationModel, rows: DataFrame, keep: list[str]) -> DataFrame:
