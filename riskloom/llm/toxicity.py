@@ -146,11 +146,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_
         counter = StemCounter()
         for pdf in batches:
             found = [counter.count(text) for text in pdf["text"]]
-            yield pd.DataFrame({"y": pdf["y"], "stems": [s for s, _ in found], "counts": [c for _, c in found]})
+            yield pd.DataFrame({"y": pdf["y"], "stems": [s.astype("<i4").tobytes() for s, _ in found],
+                                "counts": [c.astype("<i4").tobytes() for _, c in found]})
 
     sample = texts.join(F.broadcast(known), "_id").select("y", "text").mapInPandas(
-        count, "y int, stems array<int>, counts array<int>").toPandas()
-    model = fit(list(zip(sample["stems"], sample["counts"])), sample["y"].to_numpy(float))
+        count, "y int, stems binary, counts binary").collect()
+    model = fit([(np.frombuffer(r["stems"], "<i4"), np.frombuffer(r["counts"], "<i4")) for r in sample],
+                np.array([r["y"] for r in sample], float))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
