@@ -70,7 +70,10 @@ def decode_requests(requests: DataFrame, body: str = "body", key: str = "request
     checks.append(("velocity", ~nested | F.col("__t_velocity").startswith("OBJECT")))
     checks += [(f"velocity.{n}", ~nested | _field_ok(f"nested_{n}", "float")) for n in VELOCITY_FIELDS]
     bad = F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks]))
-    checked = typed.select("*", bad.alias("__bad")).select("*", (F.col("__object") & (F.size("__bad") == 0)).alias("valid"))
+    # Exploding the one-element array keeps later filters on ``valid`` above the checks;
+    # pushed below them, they would repeat the decoding of every field.
+    verdict = F.struct((F.col("__object") & (F.size("__bad") == 0)).alias("valid"))
+    checked = typed.select("*", bad.alias("__bad")).select("*", F.inline(F.array(verdict)))
     reason = F.when(~F.col("__object"), F.lit("not_a_json_object")).when(
         ~F.col("valid"), F.concat(F.lit("wrong_type:"), F.array_join("__bad", ",")))
 

@@ -156,7 +156,10 @@ def with_payload_checks(records: DataFrame, value_col: str = "msg_value") -> Dat
         _string_of("pos_type").alias("pos_type"),
         mcc_int.alias("mcc"),
     )
-    return df.select(*base_cols, errors.alias("errors"), parsed.alias("parsed"))
+    # Exploding the one-element array keeps later filters on ``errors`` above this
+    # projection; pushed below it, they would repeat the parsing for every reference.
+    checked = df.select(*base_cols, errors.alias("errors"), parsed.alias("parsed"))
+    return checked.select(*base_cols, F.inline(F.array(F.struct("errors", "parsed"))))
 
 
 def _parse_iso(text: Column) -> Column:
