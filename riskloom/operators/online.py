@@ -136,8 +136,8 @@ def batch_stats(batches: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- bandit
 
-def bandit_context(feedback: DataFrame) -> DataFrame:
-    """Usable decisions with context x, reward and arm (nearest threshold, the lower on ties)."""
+def bandit_context(feedback: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Usable decisions with context x, reward and arm (nearest threshold, the lower on ties), and columns to keep."""
     rows = feedback.where(F.col("actual_label").isin(0, 1))
     h = F.col("hour").cast("double")
     x = F.array(F.sin(2 * math.pi * h / 24), F.cos(2 * math.pi * h / 24),
@@ -149,7 +149,7 @@ def bandit_context(feedback: DataFrame) -> DataFrame:
     dist = F.array(*[F.struct(F.abs(thr - F.lit(a).cast("decimal(20,10)")).alias("d"), F.lit(a).alias("arm"))
                      for a in THRESHOLD_ARMS])
     return rows.select("event_id", F.array_min(dist)["arm"].alias("arm"), reward.alias("reward"), x.alias("x"),
-                       F.to_date("recorded_at").alias("day"))
+                       F.to_date("recorded_at").alias("day"), *keep)
 
 
 def _outer_sums(ctx: DataFrame, keys: list[str]) -> DataFrame:
@@ -202,7 +202,8 @@ def bandit_select(ctx: DataFrame, state: DataFrame, alpha: float = 1.5) -> DataF
     return ctx.select("event_id", (-best["neg_arm"]).alias("selected_threshold"), best["ucb"].alias("ucb"))
 
 
-def bandit_replay(ctx: DataFrame, alpha: float = 1.5, state_path: str | None = None) -> DataFrame:
+def bandit_replay(ctx: DataFrame, alpha: float = 1.5, state_path: str | None = None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Each day's rows choose with the bandit fitted on all earlier days.
 
     Per-(day, arm) sums are aggregated once and accumulated over earlier days
@@ -245,4 +246,26 @@ def bandit_replay(ctx: DataFrame, alpha: float = 1.5, state_path: str | None = N
                         (-s["arm"]).alias("neg_arm"))
 
     best = F.array_max(F.transform("s", ucb))
-    return j.select("event_id", "day", (-best["neg_arm"]).alias("selected_threshold"), best["ucb"].alias("ucb"))
+    return j.select("event_id", "day", (-best["neg_arm"]).alias("selected_threshold"), best["ucb"].alias("ucb"), *keep)
+
+
+def policy_backtest(feedback: DataFrame, alpha: float = 1.5) -> DataFrame:
+    """What three threshold policies would have earned each day on the outcomes now known.
+
+    ``tuned`` uses the threshold the bandit, fitted on earlier days, selects;
+    ``logged`` the one then in use; ``fixed`` 0.5.  Rewards are summed from
+    counts, so they do not depend on the order of rows.
+    """
+    kept = ("fraud_score", "actual_label", "chosen_threshold")
+    rows = bandit_replay(bandit_context(feedback, kept), alpha, keep=kept)
+    policies = {"tuned": F.col("selected_threshold"), "logged": F.col("chosen_threshold"), "fixed": F.lit(0.5)}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("policy"), (F.col("fraud_score") >= threshold).alias("flagged"))
+                               for name, threshold in policies.items()]))
+    fraud, flagged = F.col("actual_label") == 1, F.col("d.flagged")
+    counts = (rows.select("day", "actual_label", each.alias("d")).groupBy("day", F.col("d.policy").alias("policy"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(flagged & fraud).alias("caught"),
+                   F.count_if(~flagged & fraud).alias("missed"), F.count_if(flagged & ~fraud).alias("false_alarms")))
+    passed = F.col("n") - F.col("caught") - F.col("missed") - F.col("false_alarms")
+    reward = (F.col("caught") * REWARD_TRUE_POSITIVE + passed * REWARD_TRUE_NEGATIVE
+              + F.col("false_alarms") * REWARD_FALSE_POSITIVE + F.col("missed") * REWARD_FALSE_NEGATIVE)
+    return counts.select("*", reward.cast("double").alias("reward"))

@@ -136,3 +136,28 @@ def velocity_features(tx: DataFrame, **kw) -> DataFrame:
     from riskloom.sources.topic import TRANSACTION_COLUMNS
     v = velocity_frames(tx.select(*TRANSACTION_COLUMNS), **kw)
     return v.select(*TRANSACTION_COLUMNS, *VELOCITY_FIELDS)
+
+
+def velocity_repairs(stored: DataFrame, true: DataFrame) -> DataFrame:
+    """The true velocity of transactions whose stored values differ, and the names of those that do.
+
+    Amounts compare in whole cents.  A late transaction changes the frames of
+    later ones that arrived before it, so rows that came on time can differ too.
+    """
+    def value(side: str, name: str):
+        c = F.col(f"{side}.{name}")
+        return to_cents(c) if name.startswith("amount_") else c
+
+    differs = [F.when(~value("s", n).eqNullSafe(value("t", n)), F.lit(n)) for n in sorted(VELOCITY_FIELDS)]
+    return (true.alias("t").join(stored.select("event_id", *VELOCITY_FIELDS).alias("s"), "event_id")
+            .select("event_id", "t.timestamp", "t.card_id", *[f"t.{n}" for n in VELOCITY_FIELDS],
+                    F.array_compact(F.array(*differs)).alias("changed"))
+            .where(F.size("changed") > 0))
+
+
+def repaired(stored: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The stored rows, those with a repair carrying its values."""
+    new = repairs.select("event_id", F.struct(*VELOCITY_FIELDS).alias("_new"))
+    return stored.join(new, "event_id", "left").select(*[
+        F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in VELOCITY_FIELDS else F.col(c)
+        for c in stored.columns])

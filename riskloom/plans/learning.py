@@ -73,3 +73,8 @@ def bandit_select(spark: SparkSession, base: str, alpha: float = 1.5) -> DataFra
 def bandit_threshold_tuning(spark: SparkSession, base: str, alpha: float = 1.5,
                             state_path: str | None = None) -> DataFrame:
     return ol.bandit_replay(bandit_context(spark, base), alpha, state_path)
+
+
+def threshold_policy_backtest(spark: SparkSession, base: str, alpha: float = 1.5) -> DataFrame:
+    """Whether tuned thresholds would have earned more than those then used and than 0.5, per day."""
+    return ol.policy_backtest(read_table(spark, base, "threshold_feedback"), alpha)

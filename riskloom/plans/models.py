@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import round_half_up
 from riskloom.operators import evaluation as ev
+from riskloom.operators import investigation
 from riskloom.operators import labels as lb
 from riskloom.operators import requests as rq
 from riskloom.operators import scored as sc
@@ -30,29 +31,34 @@ def build_training_set(spark: SparkSession, base: str) -> DataFrame:
     return tr.training_set(features(spark, base), final)
 
 
+def _stored_training_set(spark: SparkSession, base: str) -> DataFrame:
+    """The training rows, built once for the several passes that splits make over them."""
+    return checkpointed(build_training_set(spark, base))
+
+
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
     return tr.class_balance(build_training_set(spark, base))
 
 
 def holdout_split(spark: SparkSession, base: str) -> DataFrame:
-    return tr.holdout_split(build_training_set(spark, base))
+    return tr.holdout_split(_stored_training_set(spark, base))
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
-    return tr.stratified_split(build_training_set(spark, base))
+    return tr.stratified_split(_stored_training_set(spark, base))
 
 
 def cv_folds(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    return tr.cv_folds(build_training_set(spark, base), k)
+    return tr.cv_folds(_stored_training_set(spark, base), k)
 
 
 def cross_validate(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    train = build_training_set(spark, base)
+    train = _stored_training_set(spark, base)
     return tr.cross_validate(train, tr.cv_folds(train, k), k)
 
 
 def _split_rows(spark: SparkSession, base: str) -> DataFrame:
-    train = build_training_set(spark, base)
+    train = _stored_training_set(spark, base)
     return train.join(tr.holdout_split(train), "event_id")
 
 
@@ -189,3 +195,9 @@ def riskiest_transactions(spark: SparkSession, base: str, k: int = 100) -> DataF
     point-in-time card and merchant values, a fixed-coefficient score, top k by score then id."""
     from riskloom.operators.scoring import riskiest
     return riskiest(features(spark, base), k)
+
+
+def feature_skew_report(spark: SparkSession, base: str, tolerance: float = 1e-4) -> DataFrame:
+    """Each feature as served at scoring against the same feature recomputed from history."""
+    served = lb.first_scorings(read_table(spark, base, "scored_events"))
+    return investigation.feature_skew(served, features(spark, base), tolerance)

@@ -14,8 +14,8 @@ from riskloom.operators import feature_store as fs
 from riskloom.operators import labels as lb
 from riskloom.operators import scored as sc
 from riskloom.operators import telemetry as tm
-from riskloom.operators.velocity import velocity_frames
-from riskloom.session import job_dir
+from riskloom.operators.velocity import repaired, velocity_features, velocity_frames, velocity_repairs
+from riskloom.session import checkpointed, job_dir
 from riskloom.sources import topic
 from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming.runner import read_table_stream, run_in_batches, run_to_sink
@@ -225,3 +225,17 @@ def stream_label_join(spark: SparkSession, base: str, max_delay_days: int = 90,
     root = work or job_dir(spark, "labels")
     return lb.attach_labels(lb.first_scorings(_landed(spark, base, root, "scored_events")),
                             _landed(spark, base, root, "fraud_labels"), max_delay_days)
+
+
+def repair_streamed_velocity(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Correct the streamed velocity values that late transactions left wrong; returns the corrected rows.
+
+    ``table`` is the folder of a stored velocity table; without it, the topic is
+    streamed first.  The corrected table is written as a new version, as what is
+    being read can't be replaced safely.
+    """
+    stored = spark.read.parquet(table) if table else stream_velocity_late(spark, base)
+    true = velocity_features(topic.load_transactions(spark, base))
+    repairs = checkpointed(velocity_repairs(stored, true))
+    repaired(stored, repairs).write.parquet(job_dir(spark, "velocity-repaired"))
+    return repairs

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import feature_store as fs
+from riskloom.operators import investigation
 from riskloom.operators import labels as lb
 from riskloom.operators import profiles as pr
 from riskloom.operators import velocity as vel
@@ -110,3 +111,9 @@ def materialize_online_features(spark: SparkSession, base: str, start="2025-04-1
         path = fs.write_snapshot_version(card_snap, f"{snapshot_root}/card", version)
         return spark.read.parquet(path)
     return card_snap
+
+
+def compromised_merchants(spark: SparkSession, base: str) -> DataFrame:
+    """Merchants where many cards had shopped before their first fraud: likely places of theft."""
+    return investigation.compromised_merchants(transactions(spark, base),
+                                               lb.final_labels(read_table(spark, base, "fraud_labels")))
