@@ -227,15 +227,15 @@ def stream_label_join(spark: SparkSession, base: str, max_delay_days: int = 90,
                             _landed(spark, base, root, "fraud_labels"), max_delay_days)
 
 
-def repair_streamed_velocity(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+def repair_streamed_velocity(spark: SparkSession, base: str, table: str | None = None, out: str | None = None) -> DataFrame:
     """Correct the streamed velocity values that late transactions left wrong; returns the corrected rows.
 
     ``table`` is the folder of a stored velocity table; without it, the topic is
-    streamed first.  The corrected table is written as a new version, as what is
-    being read can't be replaced safely.
+    streamed first.  The corrected table is written to the new folder ``out``, as
+    what is being read can't be replaced safely; repairing that one finds nothing.
     """
     stored = spark.read.parquet(table) if table else stream_velocity_late(spark, base)
     true = velocity_features(topic.load_transactions(spark, base))
     repairs = checkpointed(velocity_repairs(stored, true))
-    repaired(stored, repairs).write.parquet(job_dir(spark, "velocity-repaired"))
+    repaired(stored, repairs).write.parquet(out or job_dir(spark, "velocity-repaired"))
     return repairs
