@@ -176,15 +176,11 @@ def chi2_p_value(stat: Column, dof: Column) -> Column:
     return pandas_udf(_chi2_sf_series, "double")(stat, dof)
 
 
-def categorical_drift(base_rows: DataFrame, cur_rows: DataFrame, features=CATEGORICAL_FEATURES,
-                      alpha: float = 0.05) -> DataFrame:
-    """Chi-square test and Jensen-Shannon distance of category shares per feature."""
-    b = feature_values(base_rows, features).select("feature", "value", F.lit(1).alias("b"), F.lit(0).alias("c"))
-    c = feature_values(cur_rows, features).select("feature", "value", F.lit(0).alias("b"), F.lit(1).alias("c"))
-    cells = b.unionByName(c).groupBy("feature", "value").agg(F.sum("b").alias("b"), F.sum("c").alias("c"))
-    tot = cells.groupBy("feature").agg(F.sum("b").alias("nb"), F.sum("c").alias("nc"),
+def _category_statistics(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Chi-square and Jensen-Shannon divergence per ``keys`` of the counts b and c of each category."""
+    tot = cells.groupBy(*keys).agg(F.sum("b").alias("nb"), F.sum("c").alias("nc"),
                                        F.count(F.lit(1)).alias("k"))
-    x = cells.join(tot, "feature")
+    x = cells.join(tot, keys)
     grand = F.col("nb") + F.col("nc")
     col_tot = F.col("b") + F.col("c")
     eb, ec = F.col("nb") * col_tot / grand, F.col("nc") * col_tot / grand
@@ -197,8 +193,17 @@ def categorical_drift(base_rows: DataFrame, cur_rows: DataFrame, features=CATEGO
         return F.when(s > 0, s * F.log2(s / mid)).otherwise(0.0)
 
     js_cell = 0.5 * kl_term(p) + 0.5 * kl_term(q)
-    agg = x.groupBy("feature").agg(F.sum(chi_cell).alias("chi2"), F.sum(js_cell).alias("js"),
-                                   F.first("k").alias("k"), F.first("nb").alias("nb"), F.first("nc").alias("nc"))
+    return x.groupBy(*keys).agg(F.sum(chi_cell).alias("chi2"), F.sum(js_cell).alias("js"),
+                                F.first("k").alias("k"), F.first("nb").alias("nb"), F.first("nc").alias("nc"))
+
+
+def categorical_drift(base_rows: DataFrame, cur_rows: DataFrame, features=CATEGORICAL_FEATURES,
+                      alpha: float = 0.05) -> DataFrame:
+    """Chi-square test and Jensen-Shannon distance of category shares per feature."""
+    b = feature_values(base_rows, features).select("feature", "value", F.lit(1).alias("b"), F.lit(0).alias("c"))
+    c = feature_values(cur_rows, features).select("feature", "value", F.lit(0).alias("b"), F.lit(1).alias("c"))
+    cells = b.unionByName(c).groupBy("feature", "value").agg(F.sum("b").alias("b"), F.sum("c").alias("c"))
+    agg = _category_statistics(cells, ["feature"])
     names = _names_df(base_rows.sparkSession, features)
     j = names.join(agg, "feature", "left")
     ok = (F.col("nb") > 0) & (F.col("nc") > 0)
@@ -209,6 +214,21 @@ def categorical_drift(base_rows: DataFrame, cur_rows: DataFrame, features=CATEGO
                     F.when(ok, pval < alpha).alias("drifted"))
 
 
+def categorical_by_window(base_rows: DataFrame, cur_rows: DataFrame, width_minutes: int = 60, step_minutes: int = 15,
+                          features=CATEGORICAL_FEATURES, alpha: float = 0.05) -> DataFrame:
+    """Whether each categorical feature of each window drifted by the chi-square test against the whole baseline."""
+    start = F.window("timestamp", f"{width_minutes} minutes", f"{step_minutes} minutes")["start"]
+    keys = ["window_start", "feature"]
+    cur = (feature_values(cur_rows, features).select(start.alias("window_start"), "feature", "value")
+           .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c")))
+    base = feature_values(base_rows, features).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("b"))
+    # Every window meets the few categories of the baseline, and adds those that only it has.
+    cells = (cur.select(*keys).distinct().join(base, "feature").withColumn("c", F.lit(0))
+             .unionByName(cur.withColumn("b", F.lit(0))).groupBy(*keys, "value").agg(F.sum("b").alias("b"), F.sum("c").alias("c")))
+    tested = _category_statistics(cells, keys).where("nb > 0 and k > 1")
+    return tested.select(*keys, (chi2_p_value(F.col("chi2"), F.col("k") - 1) < alpha).alias("drifted"))
+
+
 def _psi(shares: DataFrame) -> Column:
     """Null when a side holds no rows."""
     r = F.when(F.col("r").isNotNull(), F.greatest(F.col("r"), F.lit(SHARE_FLOOR)))

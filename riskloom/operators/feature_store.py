@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.sources.tables import add_missing
+
 DEFAULT_AS_OF = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
 TTL_DAYS = 30
 
@@ -173,12 +175,10 @@ def materialize_incremental(previous: DataFrame | None, view: DataFrame, key: st
     return _newest(previous.select(*cols).unionByName(new_rows), key, value_cols).select(*cols)
 
 
-def write_snapshot_version(snapshot: DataFrame, root: str, version: str) -> str:
-    """Write a snapshot as version ``version`` under ``root``; earlier versions stay readable.
+def store_snapshot(snapshot: DataFrame, path: str, key: str, version: str) -> DataFrame:
+    """Keep a snapshot as one version of the table at ``path``, and return that version.
 
-    Writing the same version again replaces it with identical content, so a
-    re-run of the same interval changes nothing.
+    Storing the same version again changes nothing.
     """
-    path = f"{root.rstrip('/')}/version={version}"
-    snapshot.write.mode("overwrite").parquet(path)
-    return path
+    versions = add_missing(snapshot.withColumn("version", F.lit(version)), path, ["version", key], ("version",))
+    return versions.where(F.col("version") == version).select(*snapshot.columns)

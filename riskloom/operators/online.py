@@ -14,12 +14,14 @@ import math
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import round_half_up
 from riskloom.functions.constants import (
     FEATURE_NAMES, REWARD_FALSE_NEGATIVE, REWARD_FALSE_POSITIVE, REWARD_TRUE_NEGATIVE, REWARD_TRUE_POSITIVE,
     THRESHOLD_ARMS,
 )
+from riskloom.sources.tables import add_missing, open_table
 
 N_FEATURES = len(FEATURE_NAMES)
 BUFFER_SIZE = 10_000
@@ -202,28 +204,46 @@ def bandit_select(ctx: DataFrame, state: DataFrame, alpha: float = 1.5) -> DataF
     return ctx.select("event_id", (-best["neg_arm"]).alias("selected_threshold"), best["ucb"].alias("ucb"))
 
 
+STATE_SCHEMA = "day date, arm double, n bigint, a array<double>, b array<double>"
+
+
 def bandit_replay(ctx: DataFrame, alpha: float = 1.5, state_path: str | None = None,
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Each day's rows choose with the bandit fitted on all earlier days.
 
     Per-(day, arm) sums are aggregated once and accumulated over earlier days
     with a window over the small per-day table; the per-day inverses are solved
-    in one Arrow batch per day group.  With ``state_path`` the per-day state is
-    written there.
+    in one Arrow batch per day group.  With ``state_path`` the state after each day
+    is kept there, and a later run goes on from the last day kept: it replays and
+    returns the days after it only.
     """
+    cols = [f"a{i}{j}" for i in range(4) for j in range(4)] + [f"b{i}" for i in range(4)] + ["n"]
+    past = None
+    if state_path:
+        kept = open_table(ctx.sparkSession, state_path, StructType.fromDDL(STATE_SCHEMA), ("day",))
+        last = kept.agg(F.max("day")).first()[0]
+        if last:
+            ctx = ctx.where(F.col("day") > F.lit(last))
+            past = kept.where(F.col("day") == F.lit(last)).select(
+                "day", "arm", *[(F.col("a")[4 * i + j] - float(i == j)).alias(f"a{i}{j}") for i in range(4) for j in range(4)],
+                *[F.col("b")[i].alias(f"b{i}") for i in range(4)], "n")
     daily = _outer_sums(ctx, ["day", "arm"])
     grid = ctx.select("day").distinct().select("day", F.explode(F.array(*[F.lit(a) for a in THRESHOLD_ARMS]))
                                                .alias("arm"))
-    cols = [f"a{i}{j}" for i in range(4) for j in range(4)] + [f"b{i}" for i in range(4)] + ["n"]
     full = grid.join(daily, ["day", "arm"], "left").fillna(0, subset=cols)
-    before = Window.partitionBy("arm").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    prior = full.select("day", "arm", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in cols])
-    state = prior.select(
-        "day", "arm", F.col("n").cast("long").alias("n"),
-        F.array(*[F.col(f"a{i}{j}") + F.lit(1.0 if i == j else 0.0) for i in range(4) for j in range(4)]).alias("a"),
-        F.array(*[F.col(f"b{i}").cast("double") for i in range(4)]).alias("b"))
+    full = full if past is None else full.unionByName(past)
+
+    def state_until(row: int) -> DataFrame:
+        days = Window.partitionBy("arm").orderBy("day").rowsBetween(Window.unboundedPreceding, row)
+        sums = full.select("day", "arm", *[F.coalesce(F.sum(c).over(days), F.lit(0)).alias(c) for c in cols])
+        return sums.select(
+            "day", "arm", F.col("n").cast("long").alias("n"),
+            F.array(*[F.col(f"a{i}{j}") + F.lit(1.0 if i == j else 0.0) for i in range(4) for j in range(4)]).alias("a"),
+            F.array(*[F.col(f"b{i}").cast("double") for i in range(4)]).alias("b"))
+
+    state = state_until(-1)
     if state_path:
-        state.write.mode("overwrite").partitionBy("day").parquet(state_path)
+        add_missing(state_until(0), state_path, ["day", "arm"], ("day",))
 
     def solve(pdf):
         import pandas as pd

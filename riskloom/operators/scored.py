@@ -40,20 +40,6 @@ def archive_rows(scored: DataFrame) -> DataFrame:
     return first.withColumn("event_date", F.to_date("timestamp"))
 
 
-def write_archive(rows: DataFrame, path: str) -> None:
-    """Write the archive partitioned by event_date, replacing only the dates written.
-
-    Re-running on the same input rewrites the same partitions with the same rows.
-    """
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy("event_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def shadow_comparison(shadow: DataFrame, scored_first: DataFrame) -> DataFrame:
     """Each shadowed event's earliest shadow score beside its primary score, with the disagreement."""
     first_shadow = earliest_row(shadow, ["event_id"], ["timestamp", "shadow_score"])

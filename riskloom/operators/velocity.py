@@ -8,7 +8,7 @@ counts, however late it arrived.
 Plan.  Rows are hash-partitioned by (card, time bucket), with the last 24 hours
 of each bucket copied (narrow columns only) into the next bucket as context, so
 a card that carries a large share of all traffic is split across many tasks
-instead of landing in one.  Inside a partition two window specs share one sort
+instead of landing in one.  Two window specs share that one shuffle and its sort
 on (card, bucket, ms, event_id):
 
 * a cumulative frame over same-millisecond peers ordered by event id gives the
@@ -35,25 +35,22 @@ CONTEXT_MS = DAY_MS  # the widest frame
 
 def _bucketed(tx: DataFrame, key: str, ts: str, event_id: str, amount: str,
               merchant: str, country: str, bucket_ms: int) -> DataFrame:
-    """Owner rows in their own bucket plus narrow context copies in later buckets."""
+    """Each row in its own bucket, and narrow copies in the later buckets whose frames reach back to it."""
     if bucket_ms <= 0:
         raise ValueError("bucket_ms must be positive")
+
+    def bucket(ms):
+        return F.floor(ms / F.lit(bucket_ms)).cast("long")
+
     base = tx.select(
         F.col(key).alias("_key"), F.col(event_id).alias("_id"),
         F.col(merchant).alias("_merchant"), F.col(country).alias("_country"),
         epoch_ms(ts).alias("_ms"), to_cents(amount).alias("_cents"),
-        F.struct(*[F.col(c) for c in tx.columns]).alias("_row"),
-    ).withColumn("_bucket", F.floor(F.col("_ms") / F.lit(bucket_ms)).cast("long"))
-    owners = base.withColumn("_owner", F.lit(True))
-    hops = -(-CONTEXT_MS // bucket_ms)  # buckets a 24 h context can reach
-    ctx = (base.select("_key", "_id", "_merchant", "_country", "_ms", "_cents", "_bucket")
-           .withColumn("_hop", F.explode(F.sequence(F.lit(1), F.lit(hops).cast("long"))))
-           .withColumn("_bucket", F.col("_bucket") + F.col("_hop"))
-           .where(F.col("_ms") >= F.col("_bucket") * F.lit(bucket_ms) - F.lit(CONTEXT_MS))
-           .drop("_hop")
-           .withColumn("_row", F.lit(None).cast(base.schema["_row"].dataType))
-           .withColumn("_owner", F.lit(False)))
-    return owners.unionByName(ctx)
+        F.struct(*[F.col(c) for c in tx.columns]).alias("_row"))
+    reached = F.sequence(bucket(F.col("_ms")), bucket(F.col("_ms") + F.lit(CONTEXT_MS)))
+    copies = base.select("*", F.posexplode_outer(reached).alias("_hop", "_bucket"))
+    owner = F.coalesce(F.col("_hop"), F.lit(0)) == 0
+    return copies.withColumn("_row", F.when(owner, F.col("_row"))).withColumn("_owner", owner).drop("_hop")
 
 
 def velocity_frames(tx: DataFrame, key: str = "card_id", ts: str = "timestamp",
@@ -66,7 +63,7 @@ def velocity_frames(tx: DataFrame, key: str = "card_id", ts: str = "timestamp",
     single task sees for one card; smaller buckets split hot cards further at
     the cost of more context copies.
     """
-    rows = _bucketed(tx, key, ts, event_id, amount, merchant, country, bucket_ms)
+    rows = _bucketed(tx, key, ts, event_id, amount, merchant, country, bucket_ms).repartition("_key", "_bucket")
 
     peers = (Window.partitionBy("_key", "_bucket", "_ms").orderBy("_id")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))

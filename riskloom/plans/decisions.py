@@ -8,7 +8,8 @@ from riskloom.operators import evaluation as ev
 from riskloom.operators import labels as lb
 from riskloom.operators import scored as sc
 from riskloom.operators.feature_store import DEFAULT_AS_OF
-from riskloom.sources.tables import read_table
+from riskloom.session import job_dir
+from riskloom.sources.tables import add_missing, read_table
 
 
 def scored_first(spark: SparkSession, base: str) -> DataFrame:
@@ -57,12 +58,12 @@ def recent_scored_window(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, ho
 
 
 def archive_scored_events(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Archive rows; when ``path`` is given they are written there by event_date and read back."""
+    """Add the events that the archive at ``path`` lacks, by event date, and return all of it.
+
+    Without ``path`` a new archive is made.
+    """
     rows = sc.archive_rows(read_table(spark, base, "scored_events"))
-    if path is None:
-        return rows
-    sc.write_archive(rows, path)
-    return spark.read.parquet(path).select(*rows.columns)
+    return add_missing(rows, path or job_dir(spark, "archive"), ["event_date", "event_id"], ("event_date",))
 
 
 def shadow_comparison(spark: SparkSession, base: str) -> DataFrame:
@@ -92,7 +93,7 @@ def score_parity(spark: SparkSession, base: str, tolerance: float = 1e-4) -> Dat
 def shadow_promotion(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, min_shadow_seconds: float = 1800,
                      max_auc_drop: float = 0.01, record_path: str | None = None) -> DataFrame:
     """Verdict per staging model: wait, hold, promote or block, from shadow and primary scores
-    on the same labelled events.  With ``record_path`` the verdicts are appended there."""
+    on the same labelled events.  They are added to the table at ``record_path`` (a new one if not given)."""
     from pyspark.sql import functions as F
     from riskloom.functions.columns import earliest_row
     from riskloom.operators.feature_store import ts_lit
@@ -119,6 +120,5 @@ def shadow_promotion(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, min_sh
     out = j.select("version", secs.alias("shadow_seconds"),
                    F.coalesce("n_labelled", F.lit(0)).cast("long").alias("n_labelled"),
                    "candidate_auc", "baseline_auc", verdict.alias("verdict"))
-    if record_path:
-        out.withColumn("decided_at", a).write.mode("append").parquet(record_path)
-    return out
+    record = add_missing(out.withColumn("decided_at", a), record_path or job_dir(spark, "promotions"), ["version", "decided_at"])
+    return record.where(F.col("decided_at") == a).select(*out.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import online as ol
+from riskloom.session import job_dir
 from riskloom.sources.tables import read_table
 
 
@@ -72,7 +73,8 @@ def bandit_select(spark: SparkSession, base: str, alpha: float = 1.5) -> DataFra
 
 def bandit_threshold_tuning(spark: SparkSession, base: str, alpha: float = 1.5,
                             state_path: str | None = None) -> DataFrame:
-    return ol.bandit_replay(bandit_context(spark, base), alpha, state_path)
+    """Replay the days after the last one whose state is kept at ``state_path``; all of them in a new folder."""
+    return ol.bandit_replay(bandit_context(spark, base), alpha, state_path or job_dir(spark, "bandit"))
 
 
 def threshold_policy_backtest(spark: SparkSession, base: str, alpha: float = 1.5) -> DataFrame:

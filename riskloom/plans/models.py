@@ -14,9 +14,10 @@ from riskloom.operators import labels as lb
 from riskloom.operators import requests as rq
 from riskloom.operators import scored as sc
 from riskloom.operators import training as tr
+from riskloom.plans.service import quarantine
 from riskloom.plans.transactions import transactions
 from riskloom.session import checkpointed, job_dir
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import add_missing, read_table
 
 MODEL_NAME = "gbt-fraud"
 
@@ -119,9 +120,9 @@ def score_transactions(spark: SparkSession, base: str, version: str = MODEL_NAME
 def batch_score_requests(spark: SparkSession, base: str, version: str = MODEL_NAME,
                          quarantine_path: str | None = None) -> DataFrame:
     """Score valid scoring requests as the service would; bad bodies go to the quarantine."""
-    decoded = rq.decode_requests(read_table(spark, base, "score_requests"))
-    if quarantine_path:
-        decoded.where("not valid").select("request_id", "reason").write.mode("append").parquet(quarantine_path)
+    log = read_table(spark, base, "score_requests")
+    decoded = rq.decode_requests(log)
+    quarantine(decoded, log, quarantine_path)
     feats = rq.request_feature_vectors(decoded, keep=["event_id"])
     p = tr.predict(trained_model(spark, base), feats, ["request_id", "event_id"])
     return p.select("request_id", "event_id", round_half_up(F.col("p"), 6).alias("fraud_score"),
@@ -130,7 +131,10 @@ def batch_score_requests(spark: SparkSession, base: str, version: str = MODEL_NA
 
 def shadow_scoring(spark: SparkSession, base: str, rate: float = 0.25, salt: str = "shadow",
                    sink: str | None = None) -> DataFrame:
-    """A reproducible sample of traffic scored by the candidate beside the unchanged primary score."""
+    """A reproducible sample of traffic scored by the candidate beside the unchanged primary score.
+
+    New events are added to the table at ``sink``, or to a new one.
+    """
     scored = read_table(spark, base, "scored_events")
     first = lb.first_scorings(scored)
     sample = sc.sample_traffic(scored, rate, salt).select("event_id")
@@ -139,16 +143,14 @@ def shadow_scoring(spark: SparkSession, base: str, rate: float = 0.25, salt: str
     out = rows.select("event_id", "fraud_score", "is_fraud", "model_version").join(shadow, "event_id", "left")
     out = out.select("event_id", "fraud_score", "is_fraud", "model_version", F.col("p").alias("shadow_score"),
                      (F.col("p") >= 0.5).alias("shadow_is_fraud"))
-    if sink:
-        out.write.mode("append").parquet(sink)
-    return out
+    return add_missing(out, sink or job_dir(spark, "shadow-scores"), ["event_id"])
 
 
 def retrain_model(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Build rows, cross-validate, train, evaluate and gate a candidate; register it as staging.
 
-    With ``out_dir`` the importance, ROC and PR tables are written as CSV with
-    headers, the model is saved and the registry row is appended.
+    Under ``out_dir`` (a new folder if not given) the importance, ROC and PR tables
+    are written as CSV with headers, the model is saved and the registry gets its row.
     """
     version = tr.new_version()
     model, _, _, rows = _fitted(spark, base)
@@ -172,22 +174,21 @@ def retrain_model(spark: SparkSession, base: str, out_dir: str | None = None) ->
                       F.col("mean_auc").alias("cv_mean_auc"),
                       (F.coalesce(F.col("auc") >= 0.97, F.lit(False)) & F.coalesce(F.col("ap") >= 0.80, F.lit(False)))
                       .alias("passed")))
-    if out_dir:
-        tr.feature_importance(model, spark, len(tr.FEATURE_NAMES)).coalesce(1).write.mode("overwrite") \
-            .option("header", True).csv(f"{out_dir}/{version}/feature_importance")
-        ev.roc_curve(ev_rows).coalesce(1).write.mode("overwrite").option("header", True) \
-            .csv(f"{out_dir}/{version}/roc_curve")
-        ev.pr_curve(ev_rows).coalesce(1).write.mode("overwrite").option("header", True) \
-            .csv(f"{out_dir}/{version}/pr_curve")
-        model.write().overwrite().save(f"{out_dir}/{version}/model")
-        report.write.mode("overwrite").parquet(f"{out_dir}/{version}/report")
-        report.select("version", F.lit("staging").alias("alias"),
-                      F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).cast("timestamp").alias("registered_at"),
-                      "val_auc", "val_precision", "val_recall",
-                      F.lit(f"{out_dir}/{version}/model").alias("model_uri")) \
-            .write.mode("append").parquet(f"{out_dir}/registry")
-        return spark.read.parquet(f"{out_dir}/{version}/report")
-    return report
+    root = out_dir or job_dir(spark, "retraining")
+    tr.feature_importance(model, spark, len(tr.FEATURE_NAMES)).coalesce(1).write \
+        .option("header", True).csv(f"{root}/{version}/feature_importance")
+    ev.roc_curve(ev_rows).coalesce(1).write.option("header", True) \
+        .csv(f"{root}/{version}/roc_curve")
+    ev.pr_curve(ev_rows).coalesce(1).write.option("header", True) \
+        .csv(f"{root}/{version}/pr_curve")
+    model.write().save(f"{root}/{version}/model")
+    report.write.parquet(f"{root}/{version}/report")
+    report.select("version", F.lit("staging").alias("alias"),
+                  F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).cast("timestamp").alias("registered_at"),
+                  "val_auc", "val_precision", "val_recall",
+                  F.lit(f"{root}/{version}/model").alias("model_uri")) \
+        .write.mode("append").parquet(f"{root}/registry")
+    return spark.read.parquet(f"{root}/{version}/report")
 
 
 def riskiest_transactions(spark: SparkSession, base: str, k: int = 100) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import drift as dr
+from riskloom.operators import health
 from riskloom.operators.feature_store import DEFAULT_AS_OF, ts_lit
-from riskloom.plans.decisions import scored_first
+from riskloom.plans.decisions import flag_rate_ema, scored_first
+from riskloom.session import job_dir
 
 BASE = (dr.BASE_START, dr.BASE_END)
 CUR = (dr.CUR_START, dr.CUR_END)
@@ -63,8 +65,9 @@ def drift_check(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, baseline=BA
                 out_dir: str | None = None) -> DataFrame:
     """The last hour before ``as_of`` against the baseline: one report row.
 
-    Fails when the baseline window holds no rows.  With ``out_dir`` the
-    per-feature drift table and the report are written there.
+    Fails when the baseline window holds no rows.  The report and the drift of
+    each feature are written to the new folder ``out_dir``, and so is a request to
+    retrain the model if one is due.
     """
     rows = scored_first(spark, base)
     b = dr.in_period(rows, *baseline)
@@ -80,10 +83,19 @@ def drift_check(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, baseline=BA
     report = decision.withColumn("_k", F.lit(0)).join(issues.withColumn("_k", F.lit(0)), "_k").select(
         "drift_share", "drifted_features", "target_psi", "data_quality_issues", "should_retrain",
         F.col("reason").alias("retrain_reason"))
-    if out_dir:
-        num.select("feature", "ks_stat", "p_value", "drifted").unionByName(
-            cat.select("feature", F.col("chi2").alias("ks_stat"), "p_value", "drifted")) \
-            .write.mode("overwrite").parquet(f"{out_dir}/per_feature")
-        report.write.mode("overwrite").parquet(f"{out_dir}/report")
-        return spark.read.parquet(f"{out_dir}/report")
-    return report
+    folder = out_dir or job_dir(spark, "drift")
+    nothing = F.lit(None).cast("double")
+    num.select("feature", "ks_stat", nothing.alias("chi2"), "p_value", "drifted").unionByName(
+        cat.select("feature", nothing.alias("ks_stat"), "chi2", "p_value", "drifted")).write.parquet(f"{folder}/per_feature")
+    report.write.parquet(f"{folder}/report")
+    stored = spark.read.parquet(f"{folder}/report")
+    stored.where("should_retrain").select(a.alias("requested_at"), "retrain_reason").write.parquet(f"{folder}/retraining_requests")
+    return stored
+
+
+def model_health_alerts(spark: SparkSession, base: str, start="2025-04-01T00:00:00Z", end="2025-05-01T00:00:00Z",
+                        baseline=BASE) -> DataFrame:
+    """When too many features had drifted, or too many transactions were flagged, for too long."""
+    rows = scored_first(spark, base)
+    drift = health.drift_readings(dr.in_period(rows, *baseline), rows, start, end)
+    return health.held_alerts(drift.unionByName(health.flag_rate_readings(flag_rate_ema(spark, base))), start, end)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import requests as rq
 from riskloom.operators import telemetry as tm
-from riskloom.sources.tables import read_table
+from riskloom.session import job_dir
+from riskloom.sources.tables import add_missing, read_table
 
 
 def request_log(spark: SparkSession, base: str) -> DataFrame:
@@ -18,15 +19,18 @@ def decoded_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_score_requests(spark: SparkSession, base: str, quarantine_path: str | None = None) -> DataFrame:
-    """Typed requests; with ``quarantine_path`` rejected bodies are appended there with the reason."""
+    """Typed requests; rejected bodies go to a quarantine table, with the reason."""
     decoded = decoded_requests(spark, base)
-    if quarantine_path:
-        bad = decoded.where("not valid").select("request_id", "reason")
-        bad.join(request_log(spark, base).select("request_id", "body"), "request_id") \
-            .write.mode("append").parquet(quarantine_path)
+    quarantine(decoded, request_log(spark, base), quarantine_path)
     return decoded.drop("reason")
 
 
+def quarantine(decoded: DataFrame, log: DataFrame, path: str | None) -> None:
+    """Add the rejected requests to the table at ``path``, or to a new one."""
+    bad = decoded.where("not valid").select("request_id", "reason").join(log.select("request_id", "body"), "request_id")
+    add_missing(bad, path or job_dir(decoded.sparkSession, "rejected-requests"), ["request_id"])
+
+
 def resolve_velocity(spark: SparkSession, base: str) -> DataFrame:
     return rq.resolve_velocity(decoded_requests(spark, base).where("valid"))
 
@@ -68,12 +72,11 @@ def sla_report(spark: SparkSession, base: str, sla_ms: float = 50, slow_ms: floa
 
 
 def load_test_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Per-config load summary; with ``out_dir`` the histogram, CDF and stage summary are written too."""
-    log = request_log(spark, base)
-    if out_dir:
-        tm.latency_histogram(log).write.mode("overwrite").parquet(f"{out_dir}/latency_histogram")
-        tm.latency_cdf(log).write.mode("overwrite").parquet(f"{out_dir}/latency_cdf")
-        tm.latency_summary(log).write.mode("overwrite").parquet(f"{out_dir}/latency_summary")
+    """Per-config load summary; the histogram, CDF and stage summary go to the new folder ``out_dir``."""
+    log, folder = request_log(spark, base), out_dir or job_dir(spark, "load-test")
+    for name, table in (("latency_histogram", tm.latency_histogram), ("latency_cdf", tm.latency_cdf),
+                        ("latency_summary", tm.latency_summary)):
+        table(log).write.parquet(f"{folder}/{name}")
     return tm.load_test_report(log)
 
 

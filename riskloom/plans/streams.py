@@ -70,8 +70,8 @@ def _velocity_batches(spark: SparkSession, base: str, root: str,
         return finish(velocity_frames(both).where("_new").drop("_new"))
 
     def reject(rows: DataFrame, number: int) -> None:
-        _, rejected = topic.split_valid(topic.dedupe_records(rows))
-        rejected.write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
+        _, rejected = topic.split_valid(rows)
+        topic.dedupe_records(rejected).write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
 
     stream = read_table_stream(spark, table_path(base, "txn_messages"))
     return run_in_batches(stream, f"{root}/data", f"{root}/_checkpoint", frames, ("event_date",), reject)

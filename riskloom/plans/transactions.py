@@ -9,17 +9,24 @@ from riskloom.operators import investigation
 from riskloom.operators import labels as lb
 from riskloom.operators import profiles as pr
 from riskloom.operators import velocity as vel
+from riskloom.session import job_dir
 from riskloom.sources import topic
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import add_missing, read_table
 
 
 def transactions(spark: SparkSession, base: str) -> DataFrame:
     return topic.load_transactions(spark, base)
 
 
-def validate_transactions(spark: SparkSession, base: str) -> DataFrame:
-    """Every topic record with the rules it breaks."""
-    return topic.validate_transactions(topic.read_topic(spark, base))
+def validate_transactions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every topic record with the rules it breaks.
+
+    The records themselves are added to the table at ``out_dir`` (a new one if not
+    given): transactions under ``outcome=valid``, payloads under ``outcome=rejected``.
+    """
+    checked = topic.checked_records(topic.read_topic(spark, base))
+    return topic.verdicts(add_missing(checked, out_dir or job_dir(spark, "validated"), ["topic_partition", "msg_offset"],
+                                      ("outcome",)))
 
 
 def parse_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -96,21 +103,20 @@ def label_delay_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def materialize_online_features(spark: SparkSession, base: str, start="2025-04-16T00:00:00Z",
                                 end="2025-05-01T00:00:00Z", snapshot_root: str | None = None) -> DataFrame:
-    """Fold card (and merchant) view rows of (start, end] into the online snapshots.
+    """Fold card and merchant view rows of (start, end] into the online snapshots; returns the cards'.
 
-    When ``snapshot_root`` is given, both snapshots are written there as a new
-    version named by ``end``; the card snapshot is returned.
+    Both are stored under ``snapshot_root`` (a new folder if not given) as the
+    version named by ``end``.  Earlier versions stay readable.
     """
-    cards = read_table(spark, base, "card_stats")
-    merchants = read_table(spark, base, "merchant_stats")
-    card_snap = fs.materialize_incremental(None, cards, "card_id", fs.CARD_VALUES, start, end)
-    if snapshot_root:
-        version = str(end).replace(":", "").replace("-", "")
-        merchant_snap = fs.materialize_incremental(None, merchants, "merchant_id", fs.MERCHANT_VALUES, start, end)
-        fs.write_snapshot_version(merchant_snap, f"{snapshot_root}/merchant", version)
-        path = fs.write_snapshot_version(card_snap, f"{snapshot_root}/card", version)
-        return spark.read.parquet(path)
-    return card_snap
+    root = snapshot_root or job_dir(spark, "snapshots")
+    version = str(end).replace(":", "").replace("-", "")
+
+    def store(view: str, key: str, values: tuple[str, ...]) -> DataFrame:
+        snapshot = fs.materialize_incremental(None, read_table(spark, base, view), key, values, start, end)
+        return fs.store_snapshot(snapshot, f"{root}/{view}", key, version)
+
+    store("merchant_stats", "merchant_id", fs.MERCHANT_VALUES)
+    return store("card_stats", "card_id", fs.CARD_VALUES)
 
 
 def compromised_merchants(spark: SparkSession, base: str) -> DataFrame:

@@ -37,22 +37,16 @@ _HAS_ZONE = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def read_topic(spark: SparkSession, base: str) -> DataFrame:
-    """The topic as stored: one row per delivered record, identical copies removed.
-
-    Two rows with the same (topic_partition, msg_offset) are the same record
-    stored twice, so de-duplication keys on the position only.
-    """
-    raw = read_table(spark, base, "txn_messages")
-    return dedupe_records(raw)
+    """The topic as stored: one row per delivered record, and a few records twice."""
+    return read_table(spark, base, "txn_messages").select(*TOPIC_COLUMNS)
 
 
-def dedupe_records(raw: DataFrame) -> DataFrame:
-    """Remove stored copies: one row per (topic_partition, msg_offset).
+def dedupe_records(records: DataFrame) -> DataFrame:
+    """One row per (topic_partition, msg_offset): two are the same record stored twice.
 
-    Keyed on the position only, so the per-record validation that follows stays
-    after the shuffle and runs on all its partitions.
+    Best applied late, to narrow columns, as it shuffles what it is given.
     """
-    return raw.dropDuplicates(["topic_partition", "msg_offset"]).select(*TOPIC_COLUMNS)
+    return records.dropDuplicates(["topic_partition", "msg_offset"])
 
 
 def _sub(name: str) -> Column:
@@ -168,14 +162,25 @@ def _parse_iso(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def checked_records(records: DataFrame) -> DataFrame:
+    """Each record with its ``outcome``, valid or rejected, and the sorted list of rules it breaks.
+
+    A valid record carries its transaction, a rejected one its payload.
+    """
+    valid = F.size("errors") == 0
+    return with_payload_checks(records).select(
+        "topic_partition", "msg_offset", "broker_ts", "msg_key", "errors",
+        F.when(valid, F.col("parsed")).alias("transaction"), F.when(~valid, F.col("msg_value")).alias("payload"),
+        F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome"))
+
+
 def validate_transactions(records: DataFrame) -> DataFrame:
     """One row per record: position, ``valid`` and the sorted list of broken rules."""
-    checked = with_payload_checks(records)
-    return checked.select(
-        "topic_partition", "msg_offset",
-        (F.size("errors") == 0).alias("valid"),
-        "errors",
-    )
+    return verdicts(checked_records(records))
+
+
+def verdicts(checked: DataFrame) -> DataFrame:
+    return dedupe_records(checked.select("topic_partition", "msg_offset", (F.col("outcome") == "valid").alias("valid"), "errors"))
 
 
 def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -186,11 +191,6 @@ def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Append rejected records and their reasons to a quarantine table."""
-    rejected.write.mode("append").parquet(path)
-
-
 def parsed_records(records: DataFrame) -> DataFrame:
     """Valid records as typed transactions, one row per delivery (no event de-duplication).
 
@@ -213,7 +213,11 @@ def first_deliveries(parsed: DataFrame) -> DataFrame:
 
 
 def parse_transactions(records: DataFrame) -> DataFrame:
-    """Typed, de-duplicated transactions from topic records."""
+    """Typed, de-duplicated transactions from topic records.
+
+    Records are decoded where they are read.  Only the decoded fields are
+    shuffled, once, by event; copies of a record share its event.
+    """
     return first_deliveries(parsed_records(records))
 
 
@@ -251,6 +255,7 @@ def redelivery_report(records: DataFrame) -> DataFrame:
     """Records, first deliveries and redeliveries per (partition, broker day) over valid records."""
     deliveries = parsed_records(records).select(
         "event_id", "topic_partition", "msg_offset", F.to_date("broker_ts").alias("day"))
+    deliveries = dedupe_records(deliveries)
     by_event = Window.partitionBy("event_id")
     marked = deliveries.withColumn(
         "_f", F.min(F.struct("topic_partition", "msg_offset")).over(by_event)).withColumn(
