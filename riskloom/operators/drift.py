@@ -129,41 +129,13 @@ def approx_numeric_drift(base_rows: DataFrame, cur_rows: DataFrame, features=NUM
 
 
 def _chi2_sf(x: float, dof: int) -> float:
-    """Upper tail of the chi-square distribution: regularized upper incomplete gamma Q(dof/2, x/2)."""
-    if dof <= 0:
+    """Upper tail of the chi-square distribution, by its finite sum for whole degrees of freedom."""
+    if dof <= 0 or x <= 0:
         return 1.0
-    if x <= 0:
-        return 1.0
-    a, z = dof / 2.0, x / 2.0
-    gln = math.lgamma(a)
-    if z < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(10000):
-            ap += 1.0
-            term *= z / ap
-            total += term
-            if abs(term) < abs(total) * 1e-15:
-                break
-        p = total * math.exp(-z + a * math.log(z) - gln)
-        return max(0.0, min(1.0, 1.0 - p))
-    b = z + 1.0 - a
-    c = 1.0 / 1e-300
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1e-300 if abs(d) < 1e-300 else d
-        c = b + an / c
-        c = 1e-300 if abs(c) < 1e-300 else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return max(0.0, min(1.0, math.exp(-z + a * math.log(z) - gln) * h))
+    half = x / 2
+    powers = [n / 2 for n in range(dof % 2, dof - 1, 2)]
+    tail = math.fsum(math.exp(p * math.log(half) - half - math.lgamma(p + 1)) for p in powers)
+    return min(1.0, tail + (math.erfc(math.sqrt(half)) if dof % 2 else 0.0))
 
 
 def _chi2_sf_series(stat: pd.Series, dof: pd.Series) -> pd.Series:
