@@ -40,7 +40,7 @@ CRITICAL_FEATURES = ("amount", "tx_count_1h", "card_risk_score")
 LATENCY_BOUNDS_MS = (1, 2, 5, 10, 15, 20, 25, 30, 35, 40, 45, 50, 60, 75, 100, 150, 200, 500, 1000)
 
 # Decision-threshold arms of the bandit: 0.30, 0.35, ..., 0.70.
-THRESHOLD_ARMS = tuple(round(0.30 + 0.05 * i, 2) for i in range(9))
+THRESHOLD_ARMS = (0.30, 0.35, 0.40, 0.45, 0.50, 0.55, 0.60, 0.65, 0.70)
 
 # Bandit rewards per outcome of a decision.
 REWARD_TRUE_POSITIVE = 1.0
