@@ -13,6 +13,9 @@ from riskloom.llm.queries import vocabulary
 from riskloom.session import job_dir
 from riskloom.sources.tables import read_table
 
+#: Bytes that a passage of just over 50 words reaches, unless nearly all are very short.
+PASSAGE_BYTES = 250
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, fitted on all labels, rejects."""
@@ -30,9 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that documents repeat; a character cut in half goes as well."""
-    left = repeated_text.remove_repeats(docs).select("doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("_whole"),
-                                                     F.make_valid_utf8(F.col("kept").cast("string")).alias("_valid"))
+    """Cut passages of over 50 words that documents repeat; a character cut in half goes as well."""
+    left = repeated_text.remove_repeats(docs, PASSAGE_BYTES).select(
+        "doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("_whole"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("_valid"))
     text = F.coalesce("_whole", F.regexp_replace("_valid", "�", ""))
     return (docs.drop("text", "n_chars").join(left.select(F.col("doc_id").alias("_id"), text.alias("text")),
                                               F.col("doc_id").eqNullSafe(F.col("_id")))

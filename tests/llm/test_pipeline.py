@@ -18,3 +18,12 @@ def test_odd_rows_pass_every_stage(spark, tables, odd_docs):
     docs = odd_docs.withColumn("n_chars", F.length("text").cast("long"))
     for _, stage in corpus_pipeline.STAGES:
         stage(spark, docs, tables).collect()
+
+
+def test_a_repeated_passage_of_54_words_is_cut(spark, tables):
+    # Made-up words: one passage in two documents that share nothing else.
+    passage = " ".join(f"w{i:03d}" for i in range(54))
+    ends = [[" ".join(f"{name}{i}{name}" for i in range(at, at + 200)) for at in (0, 200)] for name in ("left", "bough")]
+    docs = spark.createDataFrame([(i, passage.join(e), 0) for i, e in enumerate(ends)], "doc_id long, text string, n_chars long")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_text(spark, docs, tables).collect()}
+    assert kept == {i: "".join(e) for i, e in enumerate(ends)}
