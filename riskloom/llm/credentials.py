@@ -1,9 +1,10 @@
 """Find credentials in texts: by known patterns, and by formats learned from what these found.
 
-The patterns label credentials and leave other long strings.  One probabilistic
-automaton is inferred from each side, and every long string outside the patterns'
-finds is a credential too if the first explains its format clearly better, and as
-well as it explains the labelled ones.
+The patterns label credentials and leave other long strings.  A probabilistic
+automaton is inferred from each format of credentials, so that a common one does not
+hide a rare one, and one from the other strings.  Every long string outside the
+patterns' finds is a credential too if the automaton of a format explains it clearly
+better than that of the others, and as well as it explains the labelled ones.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.format_grammar import FormatGrammar
@@ -26,7 +27,7 @@ _HEX = re.compile("(?<![0-9a-f])[0-9a-f]{32,}")
 #: Strings that may be credentials: long, without white space, with letters and digits.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
 LONG = 20
-#: Examples of each side that the automata are inferred from at most, chosen by a hash.
+#: Examples that an automaton is inferred from at most, chosen by a hash.
 MOST_EXAMPLES = 500
 #: How much likelier, per character, a format must be among credentials than among other strings.
 MARGIN = 0.5
@@ -55,19 +56,25 @@ def other_candidates(text: str, found: list[tuple[str, int, int, int]]) -> list[
     return [m.span() for m in _CANDIDATE.finditer(text) if all(m.end() <= a or m.start() >= b for _, a, b, _ in found)]
 
 
+def format_of(kind: str, value: str) -> str:
+    """The pattern that found a credential, and which characters it has: letters past f, capitals, digits, others."""
+    has = [re.search(c, value) is not None for c in ("[g-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")]
+    return kind + "".join(c for c, there in zip("gA0+", has) if there)
+
+
 @dataclass
 class SecretFormats:
-    """The automata of credentials and of other strings, and the least likelihood of labelled credentials."""
+    """An automaton for each format of credentials, with the least likelihood of labelled ones, and one of other strings."""
 
-    secret: FormatGrammar | None
+    secrets: list[tuple[FormatGrammar, float]]
     other: FormatGrammar | None
-    least: float = 0.0
 
     def is_secret(self, text: str) -> bool:
-        if self.secret is None:
+        if not self.secrets:
             return False
-        likelihood = self.secret.log_likelihood(text)
-        return likelihood >= self.least and (self.other is None or likelihood - self.other.log_likelihood(text) > MARGIN)
+        above = self.other.log_likelihood(text) + MARGIN if self.other else -np.inf
+        return any((likelihood := secret.log_likelihood(text)) >= least and likelihood > above
+                   for secret, least in self.secrets)
 
     def spans(self, text: str) -> list[tuple[str, int, int, int]]:
         """Spans of all kinds, by start, then by the order of KINDS."""
@@ -83,16 +90,22 @@ def learn_formats(texts: DataFrame, most_examples: int = MOST_EXAMPLES) -> Secre
             rows = []
             for text in pdf["text"]:
                 found = known_secrets(text)
-                rows += [(True, text[a:b]) for _, _, b, a in found]
-                rows += [(False, text[a:b]) for a, b in other_candidates(text, found)]
-            yield pd.DataFrame(rows, columns=["secret", "value"]).astype({"secret": bool, "value": object})
-
-    examples = texts.select("text").mapInPandas(label, "secret boolean, value string").distinct()
-    sides = [[r["value"] for r in examples.where(F.col("secret") == side).orderBy(F.xxhash64("value"), "value")
-              .limit(most_examples).collect()] for side in (True, False)]
-    secret, other = (FormatGrammar(side) if side else None for side in sides)
-    likelihoods = [secret.log_likelihood(v) for v in sides[0]] if secret else [0.0]
-    return SecretFormats(secret, other, float(np.quantile(likelihoods, 0.05)))
+                rows += [(format_of(kind, text[a:b]), text[a:b]) for kind, _, b, a in found]
+                rows += [("", text[a:b]) for a, b in other_candidates(text, found)]
+            yield pd.DataFrame(rows, columns=["format", "value"], dtype=object)
+
+    examples = texts.select("text").mapInPandas(label, "format string, value string").distinct()
+    by_hash = Window.partitionBy("format").orderBy(F.xxhash64("value"), "value")
+    chosen = examples.withColumn("number", F.row_number().over(by_hash)).where(F.col("number") <= most_examples)
+    sides: dict[str, list[str]] = {}
+    for row in sorted(chosen.collect()):
+        sides.setdefault(row["format"], []).append(row["value"])
+    other = FormatGrammar(sides.pop("")) if "" in sides else None
+    secrets = []
+    for values in sides.values():
+        grammar = FormatGrammar(values)
+        secrets.append((grammar, float(np.quantile([grammar.log_likelihood(v) for v in values], 0.05))))
+    return SecretFormats(secrets, other)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 """Classifiers by held-out accuracy, and what each is built to withstand."""
 
 import random
+import string
 
 import numpy as np
 
@@ -61,6 +62,20 @@ def test_secrets_are_hidden_and_names_stay(spark):
     assert kept == {1: "é password: <secret>, id <secret> and <secret>.", 2: None, 3: "token = short"}
 
 
+def test_a_common_format_does_not_hide_a_rare_one(spark):
+    # Made-up credentials: 1,000 of hex digits and 30 of letters and digits, beside ordinary long names.
+    choose = random.Random(5)
+    key = lambda chars, n=40: "".join(choose.choices(chars, k=n))
+    mixed = string.ascii_letters + string.digits
+    texts = [f"token = {key('0123456789abcdef')}" for _ in range(1000)] + [f"secret: {key(mixed)}" for _ in range(30)]
+    texts += [f"see {key('aeionrst', 9)}-{key('aeionrst', 9)}-{choose.randrange(2000, 2030)}" for _ in range(300)]
+    found = f"left here {key(mixed)} by mistake"
+    docs = spark.createDataFrame(list(enumerate([*texts, found])), "doc_id long, text string")
+    spans = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in credentials.find_secrets(docs).collect()}
+    assert spans[1330] == [("format", 10, 50)]
+    assert not any(spans[i] for i in range(1030, 1330))
+
+
 def test_shards_are_contiguous_and_nearly_equal(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     rows = sharding.byte_shards(docs, 24).toPandas().sort_values("doc_id")
