@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import (bpe, credentials, order_minhash, packing, quality_classifier, quality_rules, repeated_text, sharding,
-                          simhash, toxicity)
+from riskloom.llm import (bpe, credentials, jaccard_join, lexical_search, order_minhash, packing, quality_classifier, quality_rules,
+                          repeated_text, sharding, simhash, toxicity)
 from riskloom.sources.tables import read_table
 
 
@@ -88,3 +88,13 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *[count(k) for k in ("assign", "access", "hex")], F.sha2(listed(known), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that share most words with each benchmark item."""
+    return lexical_search.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def shared_run_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that have 80% of their five-word runs in common."""
+    return jaccard_join.near_duplicates(read_table(spark, tables, "documents"))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from riskloom.llm import (bpe, credentials, order_minhash, packing, quality_classifier, quality_rules, repeated_text, sharding,
+from riskloom.llm import (bpe, credentials, jaccard_join, order_minhash, packing, quality_classifier, quality_rules, repeated_text, sharding,
                           simhash, toxicity)
 
 
@@ -23,6 +23,7 @@ OPERATORS = {
     "repeated text": repeated_text.remove_repeats,
     "shards": lambda d: sharding.byte_shards(d, 4),
     "secrets": credentials.find_secrets,
+    "shared runs": jaccard_join.near_duplicates,
 }
 
 
