@@ -5,18 +5,18 @@ width ``w`` holds ``c``'s transactions with time in ``[t - w, t)`` plus those at
 exactly ``t`` whose event id is not after ``e``'s.  A later transaction never
 counts, however late it arrived.
 
-Plan.  Rows are hash-partitioned by (card, time bucket), with the last 24 hours
-of each bucket copied (narrow columns only) into the next bucket as context, so
-a card that carries a large share of all traffic is split across many tasks
-instead of landing in one.  Two window specs share that one shuffle and its sort
-on (card, bucket, ms, event_id):
-
-* a cumulative frame over same-millisecond peers ordered by event id gives the
-  tie part of every frame;
-* range frames over milliseconds give the strictly-earlier part.  Counts and
-  sums use differences of two prefix frames ``(-inf, -1]`` and
-  ``(-inf, -w-1]``, which Spark evaluates incrementally; only the one-hour
-  maximum and distinct sets need a sliding frame.
+Plan.  Each row goes to the partition of its card and hour, and as narrow copies to
+the two later hours whose frames can begin within its own: the next one (frames of up
+to an hour) and the one a day later.  The hours in between count as totals.  So a task
+holds three hours of a card at most, however busy it is.  Within a partition all frames
+start at its first row, which Spark evaluates in one pass:
+
+* counts and sums are differences of two such frames, before the row and before
+  its frame; rows of the same millisecond are added in the order of their ids;
+* the hourly maximum is that of the row's own hour so far and that of the rest of the
+  hour before, which is worked out backwards once;
+* a merchant or country counts up when it enters the hour and down when an hour has
+  passed without it.  The number of distinct ones is the sum of both.
 
 Money is summed as integer cents so sums are exact.
 """
@@ -30,85 +30,92 @@ from riskloom.functions.columns import epoch_ms, mean_cents_2dp, to_cents
 from riskloom.functions.constants import DAY_MS, HOUR_MS, MINUTE_MS, VELOCITY_FIELDS
 
 COUNT_WIDTHS = {"1m": MINUTE_MS, "5m": 5 * MINUTE_MS, "1h": HOUR_MS, "24h": DAY_MS}
-CONTEXT_MS = DAY_MS  # the widest frame
+DAY_HOURS = DAY_MS // HOUR_MS
 
 
-def _bucketed(tx: DataFrame, key: str, ts: str, event_id: str, amount: str,
-              merchant: str, country: str, bucket_ms: int) -> DataFrame:
-    """Each row in its own bucket, and narrow copies in the later buckets whose frames reach back to it."""
-    if bucket_ms <= 0:
-        raise ValueError("bucket_ms must be positive")
-
-    def bucket(ms):
-        return F.floor(ms / F.lit(bucket_ms)).cast("long")
-
+def _by_hour(tx: DataFrame, key: str, ts: str, event_id: str, amount: str, merchant: str, country: str) -> DataFrame:
+    """Each row in its own hour (``_ago`` 0), and narrow copies in the hours whose frames begin in it."""
     base = tx.select(
         F.col(key).alias("_key"), F.col(event_id).alias("_id"),
         F.col(merchant).alias("_merchant"), F.col(country).alias("_country"),
         epoch_ms(ts).alias("_ms"), to_cents(amount).alias("_cents"),
         F.struct(*[F.col(c) for c in tx.columns]).alias("_row"))
-    reached = F.sequence(bucket(F.col("_ms")), bucket(F.col("_ms") + F.lit(CONTEXT_MS)))
-    copies = base.select("*", F.posexplode_outer(reached).alias("_hop", "_bucket"))
-    owner = F.coalesce(F.col("_hop"), F.lit(0)) == 0
-    return copies.withColumn("_row", F.when(owner, F.col("_row"))).withColumn("_owner", owner).drop("_hop")
+    copies = base.withColumn("_ago", F.explode(F.array(F.lit(0), F.lit(1), F.lit(DAY_HOURS))))
+    hour = F.floor(F.col("_ms") / HOUR_MS).cast("long") + F.col("_ago")
+    return copies.withColumn("_hour", hour).withColumn("_row", F.when(F.col("_ago") == 0, F.col("_row")))
+
+
+def _hours_between(rows: DataFrame) -> DataFrame:
+    """Count and sum of the whole hours between the copied ones, for each card and hour."""
+    totals = rows.where("_ago = 0").groupBy("_key", "_hour").agg(F.count(F.lit(1)).alias("_n"), F.sum("_cents").alias("_c"))
+    between = Window.partitionBy("_key").orderBy("_hour").rangeBetween(1 - DAY_HOURS, -2)
+    return totals.select(F.col("_key").alias("_k"), F.col("_hour").alias("_h"),
+                         *[F.coalesce(F.sum(c).over(between), F.lit(0)).alias(f"{c}_between") for c in ("_n", "_c")])
 
 
 def velocity_frames(tx: DataFrame, key: str = "card_id", ts: str = "timestamp",
                     event_id: str = "event_id", amount: str = "amount",
-                    merchant: str = "merchant_id", country: str = "country_code",
-                    bucket_ms: int = DAY_MS) -> DataFrame:
+                    merchant: str = "merchant_id", country: str = "country_code") -> DataFrame:
     """All input columns plus the ten velocity columns, one row per input row.
 
-    ``tx`` must hold one row per event id.  ``bucket_ms`` bounds the time span a
-    single task sees for one card; smaller buckets split hot cards further at
-    the cost of more context copies.
+    ``tx`` must hold one row per event id.
     """
-    rows = _bucketed(tx, key, ts, event_id, amount, merchant, country, bucket_ms).repartition("_key", "_bucket")
-
-    peers = (Window.partitionBy("_key", "_bucket", "_ms").orderBy("_id")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.select(
-        "*",
-        F.count(F.lit(1)).over(peers).alias("_cnt_tie"),
-        F.sum("_cents").over(peers).alias("_sum_tie"),
-        F.max("_cents").over(peers).alias("_max_tie"),
-        F.collect_set("_merchant").over(peers).alias("_m_tie"),
-        F.collect_set("_country").over(peers).alias("_c_tie"),
-    )
-
-    by_time = Window.partitionBy("_key", "_bucket").orderBy("_ms")
-    before = by_time.rangeBetween(Window.unboundedPreceding, -1)
-
-    def before_width(w: int):
-        return by_time.rangeBetween(Window.unboundedPreceding, -w - 1)
-
-    hour = by_time.rangeBetween(-HOUR_MS, -1)
-    cols = [F.count(F.lit(1)).over(before).alias("_cnt_lt"),
-            F.coalesce(F.sum("_cents").over(before), F.lit(0)).alias("_sum_lt")]
-    for name, w in COUNT_WIDTHS.items():
-        cols.append(F.count(F.lit(1)).over(before_width(w)).alias(f"_cnt_lt_{name}"))
-    for name in ("1h", "24h"):
-        cols.append(F.coalesce(F.sum("_cents").over(before_width(COUNT_WIDTHS[name])), F.lit(0))
-                    .alias(f"_sum_lt_{name}"))
-    cols += [F.max("_cents").over(hour).alias("_max_1h"),
-             F.collect_set("_merchant").over(hour).alias("_m_1h"),
-             F.collect_set("_country").over(hour).alias("_c_1h")]
-    rows = rows.select("*", *cols).where("_owner")
-
-    out = {}
-    for name in COUNT_WIDTHS:
-        out[f"tx_count_{name}"] = (F.col("_cnt_lt") - F.col(f"_cnt_lt_{name}") + F.col("_cnt_tie")).cast("long")
-    sum_1h = F.col("_sum_lt") - F.col("_sum_lt_1h") + F.col("_sum_tie")
-    sum_24h = F.col("_sum_lt") - F.col("_sum_lt_24h") + F.col("_sum_tie")
-    out["amount_sum_1h"] = (sum_1h.cast("decimal(38,0)") / 100).cast("double")
+    copies = _by_hour(tx, key, ts, event_id, amount, merchant, country)
+    rows = copies.repartition("_key", "_hour")
+    task = Window.partitionBy("_key", "_hour")
+
+    for value in ("_merchant", "_country"):
+        same = Window.partitionBy("_key", "_hour", value).orderBy("_ms", "_id")
+        apart = lambda other: F.when(other.isNotNull() & (F.abs(F.col("_ms") - other) <= HOUR_MS), 0).otherwise(1)
+        counted = F.when(F.col(value).isNotNull(), 1).otherwise(0)
+        rows = rows.withColumns({f"{value}_in": counted * apart(F.lag("_ms").over(same)),
+                                 f"{value}_out": counted * apart(F.lead("_ms").over(same))})
+    # The largest amount from here to the end of the hour before.
+    backwards = task.orderBy(F.desc("_ms"), F.desc("_id")).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_rest", F.max(F.when(F.col("_ago") == 1, F.col("_cents"))).over(backwards))
+
+    in_order = task.orderBy("_ms", "_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    peers = Window.partitionBy("_key", "_hour", "_ms").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
+    ins = ("_merchant_in", "_country_in")
+    rows = rows.withColumns({
+        "_next_rest": F.struct(F.lead("_rest").over(in_order).alias("cents")),
+        "_first_rest": F.first("_rest").over(so_far),
+        "_max_own": F.max(F.when(F.col("_ago") == 0, F.col("_cents"))).over(so_far),
+        "_n_tie": F.count(F.lit(1)).over(peers), "_cents_tie": F.sum("_cents").over(peers),
+        **{f"{c}_tie": F.sum(c).over(peers) for c in ins}})
+
+    def before(width: int = 0):
+        return task.orderBy("_ms").rangeBetween(Window.unboundedPreceding, -width - 1)
+
+    def total(c: str, width: int = 0):
+        return F.coalesce(F.sum(c).over(before(width)), F.lit(0))
+
+    cols = {"_n": F.count(F.lit(1)).over(before()), "_sum": total("_cents"), **{f"{c}_sum": total(c) for c in ins},
+            "_merchant_gone": total("_merchant_out", HOUR_MS), "_country_gone": total("_country_out", HOUR_MS),
+            "_left": F.last("_next_rest").over(before(HOUR_MS)),
+            "_sum_1h": total("_cents", HOUR_MS), "_sum_24h": total("_cents", DAY_MS)}
+    for name, width in COUNT_WIDTHS.items():
+        cols[f"_n_{name}"] = F.count(F.lit(1)).over(before(width))
+    framed = rows.withColumns(cols).where("_ago = 0")
+    hours = _hours_between(copies)
+    framed = framed.join(hours, F.col("_key").eqNullSafe(F.col("_k")) & (F.col("_hour") == F.col("_h")))
+
+    def money(cents):
+        return (cents.cast("decimal(38,0)") / 100).cast("double")
+
+    count = {n: F.col("_n") - F.col(f"_n_{n}") + F.col("_n_tie") for n in COUNT_WIDTHS}
+    count["24h"] = count["24h"] + F.col("_n_between")
+    sum_1h = F.col("_sum") - F.col("_sum_1h") + F.col("_cents_tie")
+    earlier = F.when(F.col("_left").isNull(), F.col("_first_rest")).otherwise(F.col("_left.cents"))
+    out = {f"tx_count_{n}": c.cast("long") for n, c in count.items()}
+    out["amount_sum_1h"] = money(sum_1h)
     out["amount_avg_1h"] = mean_cents_2dp(sum_1h, out["tx_count_1h"])
-    out["amount_max_1h"] = (F.greatest(F.coalesce(F.col("_max_1h"), F.col("_max_tie")), F.col("_max_tie"))
-                            .cast("decimal(38,0)") / 100).cast("double")
-    out["amount_sum_24h"] = (sum_24h.cast("decimal(38,0)") / 100).cast("double")
-    out["distinct_merchants_1h"] = F.size(F.array_union("_m_1h", "_m_tie")).cast("long")
-    out["distinct_countries_1h"] = F.size(F.array_union("_c_1h", "_c_tie")).cast("long")
-
-    return rows.select("_row.*", *[out[f].alias(f) for f in VELOCITY_FIELDS])
+    out["amount_max_1h"] = money(F.greatest("_max_own", earlier))
+    out["amount_sum_24h"] = money(F.col("_sum") - F.col("_sum_24h") + F.col("_cents_tie") + F.col("_c_between"))
+    for field, value in (("distinct_merchants_1h", "_merchant"), ("distinct_countries_1h", "_country")):
+        out[field] = (F.col(f"{value}_in_sum") + F.col(f"{value}_in_tie") - F.col(f"{value}_gone")).cast("long")
+    return framed.select("_row.*", *[out[f].alias(f) for f in VELOCITY_FIELDS])
 
 
 def velocity_counts(tx: DataFrame, **kw) -> DataFrame:

@@ -43,7 +43,16 @@ def test_known_answer_ties_and_boundary(spark):
     assert [got[k] for k in "abcd"] == [1, 2, 3, 2]
 
 
-def test_random_against_brute_force_and_bucket_size(spark):
+def assert_brute_force(spark, rows):
+    expected = brute(rows)
+    got = velocity_frames(to_df(spark, rows)).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        for k, v in expected[r.event_id].items():
+            assert abs(getattr(r, k) - v) < 1e-9, (r.event_id, k, getattr(r, k), v)
+
+
+def test_random_against_brute_force(spark):
     rnd = random.Random(7)
     rows = []
     for i in range(400):
@@ -51,10 +60,16 @@ def test_random_against_brute_force_and_bucket_size(spark):
         t = rnd.randint(0, 3 * 86400000) // 1000 * 1000 * rnd.choice([1, 1, 1, 0]) + rnd.choice([0, 0, 1])
         rows.append((f"e{i:04d}", t, card, f"m{rnd.randint(0, 6)}", rnd.choice(["US", "GB", "us"]),
                      round(rnd.uniform(0.01, 500), 2)))
-    expected = brute(rows)
-    for bucket in (86_400_000, 3_600_000):
-        got = velocity_frames(to_df(spark, rows), bucket_ms=bucket).collect()
-        assert len(got) == len(rows)
-        for r in got:
-            for k, v in expected[r.event_id].items():
-                assert abs(getattr(r, k) - v) < 1e-9, (bucket, r.event_id, k, getattr(r, k), v)
+    assert_brute_force(spark, rows)
+
+
+def test_a_card_with_half_of_all_rows_within_hours(spark):
+    """Frames that begin and end on full hours, on each other and a millisecond beside."""
+    rnd = random.Random(8)
+    rows = []
+    for i in range(900):
+        card = "hot" if i % 2 else f"c{rnd.randint(0, 200)}"
+        t = rnd.randint(0, 27) * 3600000 + rnd.choice([0, 1, -1, 1800000, 60000, rnd.randint(0, 3599999)])
+        rows.append((f"e{i:04d}", max(t, 0), card, f"m{rnd.randint(0, 12)}", rnd.choice(["US", "GB", "us", "FR"]),
+                     rnd.randint(1, 40) / 4))
+    assert_brute_force(spark, rows)
