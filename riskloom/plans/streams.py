@@ -5,9 +5,11 @@ folder it resumes from its checkpoint and adds nothing already written."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.constants import DAY_MS, HOUR_MS
 from riskloom.operators import feature_store as fs
@@ -18,7 +20,7 @@ from riskloom.operators.velocity import repaired, velocity_features, velocity_fr
 from riskloom.session import checkpointed, job_dir
 from riskloom.sources import topic
 from riskloom.sources.tables import read_table, table_path
-from riskloom.streaming.runner import read_table_stream, run_in_batches, run_to_sink
+from riskloom.streaming.runner import Written, read_table_stream, run_in_batches, run_to_sink, start_batches
 from riskloom.streaming.velocity import stream_velocity_frames
 
 
@@ -31,50 +33,57 @@ def _unwritten(rows: DataFrame, before: DataFrame | None, key: list[str]) -> Dat
     return rows if before is None else rows.join(before.select(*key), key, "left_anti")
 
 
+def _dates(rows: DataFrame, column: str) -> list[date]:
+    """The few dates that a batch holds."""
+    return [r[0] for r in rows.select(column).distinct().collect()]
+
+
 def read_transaction_topic(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """The topic from its earliest offset as string records, identical stored copies once.
 
     Copies share their broker time, so each batch is compared with what was
     written for its days only.
     """
-    def fresh(rows: DataFrame, before: DataFrame | None) -> DataFrame:
+    def fresh(rows: DataFrame, before: Written) -> DataFrame:
         dated = topic.dedupe_records(rows).withColumn("broker_date", F.to_date("broker_ts"))
-        return _unwritten(dated, before, ["broker_date", "topic_partition", "msg_offset"])
+        return _unwritten(dated, before.on(_dates(dated, "broker_date")), ["broker_date", "topic_partition", "msg_offset"])
 
     data, ckpt = _dirs(spark, "topic", work)
     stream = read_table_stream(spark, table_path(base, "txn_messages"))
-    return run_in_batches(stream, data, ckpt, fresh, ("broker_date",)).select(*topic.TOPIC_COLUMNS)
+    start_batches(stream, data, ckpt, fresh, "broker_date").awaitTermination()
+    return spark.read.parquet(data).select(*topic.TOPIC_COLUMNS)
 
 
 def _parsed_stream(spark: SparkSession, base: str) -> DataFrame:
     return topic.parsed_records(read_table_stream(spark, table_path(base, "txn_messages")))
 
 
-def _velocity_batches(spark: SparkSession, base: str, root: str,
-                      finish: Callable[[DataFrame], DataFrame] = lambda frames: frames) -> DataFrame:
-    """Transactions with their velocity, computed as they arrive; rejected records go to ``root``/quarantine.
+def start_velocity(spark: SparkSession, base: str, root: str,
+                   finish: Callable[[DataFrame], DataFrame] = lambda frames: frames, every: str | None = None) -> StreamingQuery:
+    """Write transactions with their velocity to ``root``/data as they arrive, and rejected records to ``root``/quarantine.
 
-    A batch's new transactions are framed together with those of their cards that
-    were written before, from 24 hours before the card's earliest new one.  A
-    redelivery repeats its payload, so it is looked for on its event date.
+    A batch's new transactions are framed together with those that were written
+    before for their dates and the day before each; no other date is read.  A
+    redelivery repeats its payload, so it is looked for on its event date.  With
+    ``every`` the query goes on at that interval until it is stopped.
     """
-    def frames(rows: DataFrame, before: DataFrame | None) -> DataFrame:
-        parsed = topic.parse_transactions(rows).select(*topic.TRANSACTION_COLUMNS)
-        new = _unwritten(parsed.withColumn("event_date", F.to_date("timestamp")), before, ["event_date", "event_id"])
-        new = new.withColumn("_new", F.lit(True))
-        both = new
-        if before is not None:
-            since = new.groupBy("card_id").agg((F.min("timestamp") - F.expr("INTERVAL 24 HOURS")).alias("_since"))
-            past = before.join(since, "card_id").where(F.col("timestamp") >= F.col("_since"))
-            both = new.unionByName(past.select(*topic.TRANSACTION_COLUMNS, "event_date", F.lit(False).alias("_new")))
-        return finish(velocity_frames(both).where("_new").drop("_new"))
+    def frames(rows: DataFrame, before: Written) -> DataFrame:
+        parsed = checkpointed(topic.parse_transactions(rows).select(*topic.TRANSACTION_COLUMNS, F.to_date("timestamp").alias("event_date")))
+        dates = _dates(parsed, "event_date")
+        past = before.on([d - timedelta(days=ago) for d in dates for ago in (0, 1)])
+        new = _unwritten(parsed, past, ["event_date", "event_id"]).withColumn("_new", F.lit(True))
+        if past is None:
+            return finish(velocity_frames(new).drop("_new"))
+        cards = new.select("card_id").distinct()
+        context = past.join(cards, "card_id", "left_semi").select(*topic.TRANSACTION_COLUMNS, "event_date", F.lit(False).alias("_new"))
+        return finish(velocity_frames(new.unionByName(context)).where("_new").drop("_new"))
 
     def reject(rows: DataFrame, number: int) -> None:
         _, rejected = topic.split_valid(rows)
         topic.dedupe_records(rejected).write.mode("overwrite").parquet(f"{root}/quarantine/batch={number}")
 
     stream = read_table_stream(spark, table_path(base, "txn_messages"))
-    return run_in_batches(stream, f"{root}/data", f"{root}/_checkpoint", frames, ("event_date",), reject)
+    return start_batches(stream, f"{root}/data", f"{root}/_checkpoint", frames, "event_date", reject, every)
 
 
 VELOCITY_OUT = ("event_id", "timestamp", "card_id", "tx_count_1m", "tx_count_5m", "tx_count_1h", "tx_count_24h",
@@ -84,7 +93,9 @@ VELOCITY_OUT = ("event_id", "timestamp", "card_id", "tx_count_1m", "tx_count_5m"
 
 def stream_velocity(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Per-card velocity over the topic stream, one row per transaction, written once."""
-    return _velocity_batches(spark, base, work or job_dir(spark, "velocity")).select(*VELOCITY_OUT)
+    root = work or job_dir(spark, "velocity")
+    start_velocity(spark, base, root).awaitTermination()
+    return spark.read.parquet(f"{root}/data").select(*VELOCITY_OUT)
 
 
 def stream_velocity_late(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -101,19 +112,28 @@ ENRICHED = (*topic.TRANSACTION_COLUMNS, "tx_count_1m", "tx_count_5m", "tx_count_
             "card_avg_spend_30d", "card_typical_countries")
 
 
-def stream_enrich_transactions(spark: SparkSession, base: str, snapshot_at=fs.DEFAULT_AS_OF,
-                               work: str | None = None) -> DataFrame:
-    """Topic stream with velocity and the card and merchant snapshots' values, exactly once.
-
-    Rejected records go to a quarantine beside the result.
-    """
+def start_enriching(spark: SparkSession, base: str, root: str, snapshot_at=fs.DEFAULT_AS_OF,
+                    every: str | None = "10 seconds") -> StreamingQuery:
+    """Keep writing the topic's transactions, with velocity and looked-up values, to ``root``/data until stopped."""
     cards = fs.latest_card_features(read_table(spark, base, "card_stats"), snapshot_at)
     merchants = fs.latest_merchant_features(read_table(spark, base, "merchant_stats"), snapshot_at)
 
     def enrich(frames: DataFrame) -> DataFrame:
         return fs.enrich_merchant(fs.enrich_card(frames, cards), merchants).select(*ENRICHED, "event_date")
 
-    return _velocity_batches(spark, base, work or job_dir(spark, "enrich"), enrich).select(*ENRICHED)
+    return start_velocity(spark, base, root, enrich, every)
+
+
+def stream_enrich_transactions(spark: SparkSession, base: str, snapshot_at=fs.DEFAULT_AS_OF,
+                               work: str | None = None) -> DataFrame:
+    """Topic stream with velocity and the card and merchant snapshots' values, exactly once.
+
+    Reads the input present at its start; ``start_enriching`` goes on.  Rejected
+    records go to a quarantine beside the result.
+    """
+    root = work or job_dir(spark, "enrich")
+    start_enriching(spark, base, root, snapshot_at, every=None).awaitTermination()
+    return spark.read.parquet(f"{root}/data").select(*ENRICHED)
 
 
 def stream_score_transactions(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -150,13 +170,13 @@ def stream_traffic_counters(spark: SparkSession, base: str, work: str | None = N
     """
     data, ckpt = _dirs(spark, "traffic", work)
     stream = read_table_stream(spark, table_path(base, "score_requests"))
-    counts = run_in_batches(stream, data, ckpt, lambda log, _: tm.traffic_counters(log))
+    counts = run_in_batches(stream, data, ckpt, tm.traffic_counters)
     return counts.groupBy("window_start", "outcome", "path").agg(F.sum("requests").alias("requests"))
 
 
 def stream_alerts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Alert runs from per-minute histogram buckets and error counts that each batch adds to."""
-    def minutes(log: DataFrame, _) -> DataFrame:
+    def minutes(log: DataFrame) -> DataFrame:
         # A request on the full minute still belongs to the minute that ends there.
         ended = F.date_trunc("minute", F.col("received_at") - F.expr("INTERVAL 1 MICROSECOND"))
         timed = log.select(ended.alias("minute_start"), tm.bucket_index(tm.score_time(log)).alias("b"),
@@ -201,7 +221,7 @@ def alerts_from_minutes(m: DataFrame) -> DataFrame:
 def _landed(spark: SparkSession, base: str, root: str, table: str) -> DataFrame:
     """A table's rows as its stream brought them so far."""
     stream = read_table_stream(spark, table_path(base, table))
-    return run_in_batches(stream, f"{root}/{table}", f"{root}/_checkpoint_{table}", lambda rows, _: rows).drop("batch")
+    return run_in_batches(stream, f"{root}/{table}", f"{root}/_checkpoint_{table}", lambda rows: rows).drop("batch")
 
 
 def stream_shadow_comparison(spark: SparkSession, base: str, work: str | None = None,

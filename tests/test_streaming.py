@@ -58,3 +58,39 @@ def test_joined_streams_equal_batch(spark, sf0001):
     assert s.exceptAll(b).count() == b.exceptAll(s).count() == 0
     shadow, plain = streams.stream_shadow_comparison(spark, sf0001), decisions.shadow_comparison(spark, sf0001)
     assert shadow.columns == plain.columns and shadow.count() == plain.count()
+
+
+def test_a_batch_reads_only_the_dates_it_touches(spark, sf0001, tmp_path):
+    """Ten days arrive one after another; the files read back belong to the day itself and the one before."""
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    from riskloom.streaming.runner import Written
+    raw = spark.read.parquet(f"{sf0001}/txn_messages.parquet")
+    source, work = str(tmp_path / "txn_messages.parquet"), str(tmp_path / "velocity")
+    for day in range(1, 11):
+        raw.where(F.to_date("broker_ts") == date(2025, 4, day)).coalesce(1).write.mode("append").parquet(source)
+        frames = streams.stream_velocity(spark, str(tmp_path), work=work)
+    assert frames.count() == frames.select("event_id").distinct().count() == transactions.parse_transactions(spark, str(tmp_path)).count()
+    read = Written(spark, f"{work}/data", "event_date", 10).on([date(2025, 4, 8), date(2025, 4, 9), date(2030, 1, 1)])
+    assert read.count() and {f.split("event_date=")[1][:10] for f in read.inputFiles()} <= {"1970-01-01", "2025-04-08", "2025-04-09"}
+
+
+def test_a_stream_that_goes_on_until_it_is_stopped(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/txn_messages.parquet")
+    for name in ("card_stats", "merchant_stats"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    source, root = str(tmp_path / "txn_messages.parquet"), str(tmp_path / "enriched")
+    raw.where("topic_partition < 4").write.parquet(source)
+    for more in ("topic_partition between 4 and 7", "topic_partition > 7"):  # the second after a restart
+        query = streams.start_enriching(spark, str(tmp_path), root, every="1 second")
+        query.processAllAvailable()
+        raw.where(more).write.mode("append").parquet(source)
+        query.processAllAvailable()
+        query.stop()
+    done = streams.stream_enrich_transactions(spark, str(tmp_path), work=root)
+    whole = transactions.enrich_merchant(spark, sf0001)
+    assert done.count() == done.select("event_id").distinct().count() == whole.count()
+    same = done.select("event_id", "merchant_fraud_rate_30d", "merchant_avg_amount")
+    assert same.exceptAll(whole.select(*same.columns)).count() == 0
