@@ -132,3 +132,39 @@ def running_ema(df: DataFrame, group_cols: list[str], order: list[Column], value
     return local.join(entering, _same(local, entering, keys)).select(
         *[local[c] for c in df.columns],
         (F.col("_local") + F.pow(F.lit(decay), F.col("_k")) * F.col("_enter")).alias(out_col))
+
+
+def percentiles(df: DataFrame, group_cols: list[str], value_col: str, quantiles: list[float]) -> DataFrame:
+    """Exact percentiles per group as ``q``, an array in the order of ``quantiles``, interpolated between neighbours.
+
+    Values are counted in narrow bands of their size first.  That tells which band
+    holds each rank, and only the values of these bands are then put in order, so no
+    group's values meet in one task.  Nulls are left out, and so are groups without
+    values; the columns of ``group_cols`` must not be null.
+    """
+    v = F.col("_v")
+    size = F.floor(F.log2(F.abs(v)) * 256) + 300_000
+    values = (df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where(v.isNotNull())
+              .withColumn("_band", F.when(v == 0, 0).when(v < 0, -size).otherwise(size)))
+    bands = values.groupBy(*group_cols, "_band").agg(F.count(F.lit(1)).alias("_k"))
+    group = Window.partitionBy(*group_cols)
+    upto = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, 0)
+    placed = bands.select("*", (F.sum("_k").over(upto) - F.col("_k")).alias("_before"), F.sum("_k").over(group).alias("_n"))
+    places = [F.lit(q) * (F.col("_n") - 1) for q in quantiles]
+    ranks = F.array(*[F.struct(F.lit(i).alias("i"), p.alias("at"), rank.cast("long").alias("rank"))
+                      for i, p in enumerate(places) for rank in (F.floor(p), F.ceil(p))])
+    wanted = placed.select(*group_cols, "_band", "_before", "_k", F.explode(ranks).alias("_r")).where(
+        "_r.rank >= _before and _r.rank < _before + _k").select(*group_cols, "_band", "_r", (F.col("_r.rank") - F.col("_before")).alias("_at"))
+    keys = [*group_cols, "_band"]
+    near = values.join(F.broadcast(wanted.select(*keys).distinct()), keys).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_k"))
+    within = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = near.withColumn("_upto", F.sum("_k").over(within))
+    found = ordered.join(wanted, keys).where("_at < _upto and _at >= _upto - _k")
+
+    def between(i: int) -> Column:
+        part = F.col("_r.i") == i
+        low, high = F.min(F.when(part, v)), F.max(F.when(part, v))
+        at = F.max(F.when(part, F.col("_r.at")))
+        return F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high)
+
+    return found.groupBy(*group_cols).agg(F.array(*[between(i) for i in range(len(quantiles))]).alias("q"))

@@ -19,7 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from riskloom.functions.constants import (
     CATEGORICAL_FEATURES, CRITICAL_FEATURES, FEATURE_NAMES, NUMERIC_FEATURES,
 )
-from riskloom.functions.ordered import running_sums
+from riskloom.functions.ordered import percentiles, running_sums
 from riskloom.operators.feature_store import ts_lit
 
 BASE_START, BASE_END = "2025-04-01T00:00:00Z", "2025-04-16T00:00:00Z"
@@ -224,9 +224,8 @@ def target_psi(base_rows: DataFrame, cur_rows: DataFrame) -> DataFrame:
     flag_psi = flag_sh.agg(_psi(flag_sh).alias("psi")).select(F.lit("is_fraud").alias("column"), "psi")
 
     scores = sides.where(F.col("fraud_score").isNotNull() & ~F.isnan("fraud_score"))
-    edges = (scores.where("b = 1")
-             .agg(F.percentile("fraud_score", [i / 10 for i in range(1, 10)]).alias("edges"))
-             .withColumn("_k", F.lit(0)))
+    edges = percentiles(scores.where("b = 1"), [], "fraud_score", [i / 10 for i in range(1, 10)]).select(
+        F.col("q").alias("edges"), F.lit(0).alias("_k"))
     binned = (scores.withColumn("_k", F.lit(0)).join(F.broadcast(edges), "_k")
               .select("b", F.size(F.filter("edges", lambda e: F.col("fraud_score") > e)).alias("bin")))
     per_bin = binned.groupBy("bin").agg(F.sum("b").alias("nb"), F.count(F.lit(1)).alias("n"))
@@ -240,7 +239,10 @@ def target_psi(base_rows: DataFrame, cur_rows: DataFrame) -> DataFrame:
 
 
 def data_quality_profile(cur_rows: DataFrame, missing_limit: float = 0.01) -> DataFrame:
-    """Per feature and the score: rows, missing share, min, max, mean and an issue note."""
+    """Per feature and the score: rows, missing share, min, max, mean and an issue note.
+
+    Without rows, each column still has its line, with a count of zero.
+    """
     cols = [*FEATURE_NAMES, "fraud_score"]
     pairs = F.explode(F.array(*[
         F.struct(F.lit(n).alias("column"),
@@ -253,8 +255,10 @@ def data_quality_profile(cur_rows: DataFrame, missing_limit: float = 0.01) -> Da
     agg = long.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("n_missing"),
                                      F.min(ok_val).alias("min"), F.max(ok_val).alias("max"),
                                      F.avg(ok_val).alias("mean"))
-    share = F.col("n_missing") / F.col("n")
-    issue = share > missing_limit
+    named = cur_rows.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    agg = F.broadcast(named).join(agg, "column", "left").fillna(0, ["n", "n_missing"])
+    share = F.try_divide("n_missing", "n")
+    issue = F.coalesce(share > missing_limit, F.lit(False))
     return agg.select("column", F.col("n").cast("long"), share.alias("missing_share"), "min", "max", "mean",
                       issue.alias("issue"),
                       F.when(issue, F.format_string("%s: %.1f%% missing", F.col("column"), share * 100))

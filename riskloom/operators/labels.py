@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import earliest_row
+from riskloom.functions.ordered import percentiles
 
 
 def _report_order():
@@ -65,9 +66,8 @@ def label_delay_stats(tx: DataFrame, labels: DataFrame) -> DataFrame:
     reports = labels.dropDuplicates()
     j = reports.join(tx.select("event_id", F.col("timestamp").alias("_t")), "event_id")
     delay = (F.unix_micros("reported_at") - F.unix_micros("_t")) / F.lit(3_600_000_000.0)
-    return (j.select("source", "label", delay.alias("d"))
-            .groupBy("source", "label")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile("d", 0.5).alias("p50_h"),
-                 F.percentile("d", 0.95).alias("p95_h"),
-                 F.max("d").alias("max_h")))
+    keys = ["source", "label"]
+    delays = j.select(*keys, delay.alias("d"))
+    ranked = percentiles(delays, keys, "d", [0.5, 0.95])
+    return delays.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("d").alias("max_h")).join(ranked, keys).select(
+        *keys, "n", F.col("q")[0].alias("p50_h"), F.col("q")[1].alias("p95_h"), "max_h")

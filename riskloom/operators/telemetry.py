@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import round_half_up
 from riskloom.functions.constants import LATENCY_BOUNDS_MS
-from riskloom.functions.ordered import running_sums
+from riskloom.functions.ordered import percentiles, running_sums
 
 STAGES = ("parse_ms", "feature_ms", "infer_ms", "build_ms", "total_ms")
 QUANTILES = (0.5, 0.95, 0.99, 0.999)
@@ -39,8 +39,8 @@ def latency_summary(log: DataFrame, last_n: int | None = None) -> DataFrame:
     """Count, mean, interpolated p50/p95/p99/p99.9 and max per (config, stage), 2 places."""
     s = _last_n(stage_samples(log), last_n)
     agg = s.groupBy("config", "stage").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
-        F.percentile("value", list(QUANTILES)).alias("q"), F.max("value").alias("max"))
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.max("value").alias("max"))
+    agg = agg.join(percentiles(s, ["config", "stage"], "value", list(QUANTILES)), ["config", "stage"])
     return agg.select("config", "stage", "n", round_half_up(F.col("mean"), 2).alias("mean"),
                       *[round_half_up(F.col("q")[i], 2).alias(n) for i, n in enumerate(("p50", "p95", "p99", "p999"))],
                       round_half_up(F.col("max"), 2).alias("max"))
@@ -88,11 +88,11 @@ def _sla_aggs(log: DataFrame, sla_ms: float, slow_ms: float | None, with_mean: b
         failed = failed | (F.col("total_ms") > F.lit(slow_ms))
     ok_t = F.when(~failed, F.col("total_ms"))
     aggs = [F.count(F.lit(1)).alias("requests"), F.count_if(failed).alias("failures"),
-            F.min("received_at").alias("_t0"), F.max("received_at").alias("_t1"),
-            F.percentile(ok_t, [0.5, 0.95, 0.99]).alias("_q")]
+            F.min("received_at").alias("_t0"), F.max("received_at").alias("_t1")]
     if with_mean:
         aggs += [F.avg(ok_t).alias("_mean"), F.max(ok_t).alias("_max")]
-    agg = log.groupBy("config").agg(*aggs)
+    ranked = percentiles(log.select("config", ok_t.alias("t")), ["config"], "t", [0.5, 0.95, 0.99])
+    agg = log.groupBy("config").agg(*aggs).join(ranked.withColumnRenamed("q", "_q"), "config", "left")
     secs = (F.unix_micros("_t1") - F.unix_micros("_t0")) / F.lit(1e6)
     base = {
         "config": F.col("config"), "requests": F.col("requests"), "failures": F.col("failures"),
@@ -133,11 +133,15 @@ def traffic_counters(log: DataFrame) -> DataFrame:
             .groupBy("window_start", "outcome", "path").agg(F.count(F.lit(1)).alias("requests")))
 
 
-def _eval_minutes(t: Column, minutes: int = 5) -> Column:
-    """Whole minutes m with m - 5 min < t <= m, as an array of timestamps."""
-    first = F.timestamp_seconds(F.ceil(F.unix_micros(t) / F.lit(60_000_000)) * 60)
-    return F.transform(F.sequence(F.lit(0), F.lit(minutes - 1)),
-                       lambda k: first + F.make_dt_interval(F.lit(0), F.lit(0), k))
+def _last_minutes(log: DataFrame, minutes: int = 5, **counts: Column) -> DataFrame:
+    """For each whole minute m, the ``counts`` over requests with m - ``minutes`` < received_at <= m.
+
+    Requests are counted by the minute they end in, and these few counts added up.
+    """
+    ended = F.timestamp_seconds(F.ceil(F.unix_micros("received_at") / F.lit(60_000_000)) * 60)
+    each = log.groupBy(ended.alias("ended")).agg(*[c.alias(n) for n, c in counts.items()])
+    later = F.transform(F.sequence(F.lit(0), F.lit(minutes - 1)), lambda k: F.col("ended") + F.make_dt_interval(F.lit(0), F.lit(0), k))
+    return each.select(F.explode(later).alias("minute"), *counts).groupBy("minute").agg(*[F.sum(n).alias(n) for n in counts])
 
 
 def bucket_index(x: Column, bounds=LATENCY_BOUNDS_MS) -> Column:
@@ -148,10 +152,8 @@ def bucket_index(x: Column, bounds=LATENCY_BOUNDS_MS) -> Column:
 def rolling_p95(log: DataFrame, q: float = 0.95, bounds=LATENCY_BOUNDS_MS) -> DataFrame:
     """Each minute, the q-quantile of score time over the last five minutes from histogram buckets."""
     nb = len(bounds) + 1
-    t = log.select("received_at", score_time(log).alias("t")).where(F.col("t").isNotNull())
-    per_min = (t.select(F.explode(_eval_minutes(F.col("received_at"))).alias("minute"),
-                        bucket_index(F.col("t"), bounds).alias("b"))
-               .groupBy("minute").agg(*[F.count_if(F.col("b") == i).alias(f"b{i}") for i in range(nb)]))
+    t = log.select("received_at", bucket_index(score_time(log), bounds).alias("b")).where(score_time(log).isNotNull())
+    per_min = _last_minutes(t, **{f"b{i}": F.count_if(F.col("b") == i) for i in range(nb)})
     counts = F.array(*[F.col(f"b{i}") for i in range(nb)])
     cum = F.transform(F.sequence(F.lit(1), F.lit(nb)),
                       lambda k: F.aggregate(F.slice(counts, 1, k), F.lit(0).cast("long"), lambda a, x: a + x))
@@ -172,9 +174,7 @@ def rolling_p95(log: DataFrame, q: float = 0.95, bounds=LATENCY_BOUNDS_MS) -> Da
 def rolling_error_rate(log: DataFrame) -> DataFrame:
     """Each minute, failed share of scored requests (200 and 500) over the last five minutes."""
     counted = log.where(F.col("status_code").isin(200, 500))
-    per = (counted.select(F.explode(_eval_minutes(F.col("received_at"))).alias("minute"), "status_code")
-           .groupBy("minute").agg(F.count(F.lit(1)).alias("requests"),
-                                  F.count_if(F.col("status_code") == 500).alias("errors")))
+    per = _last_minutes(counted, requests=F.count(F.lit(1)), errors=F.count_if(F.col("status_code") == 500))
     return per.select("minute", "requests", "errors", (F.col("errors") / F.col("requests")).alias("error_rate"))
 
 

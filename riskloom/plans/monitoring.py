@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from riskloom.operators import drift as dr
 from riskloom.operators import health
 from riskloom.operators.feature_store import DEFAULT_AS_OF, ts_lit
+from riskloom.operators.labels import first_scorings
 from riskloom.plans.decisions import flag_rate_ema, scored_first
-from riskloom.session import job_dir
+from riskloom.session import checkpointed, job_dir
+from riskloom.sources.tables import read_table
 
 BASE = (dr.BASE_START, dr.BASE_END)
 CUR = (dr.CUR_START, dr.CUR_END)
@@ -69,24 +71,27 @@ def drift_check(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, baseline=BA
     each feature are written to the new folder ``out_dir``, and so is a request to
     retrain the model if one is due.
     """
-    rows = scored_first(spark, base)
-    b = dr.in_period(rows, *baseline)
-    if b.limit(1).count() == 0:
-        raise ValueError("drift baseline is missing: no scored rows in the baseline window")
     a = ts_lit(as_of)
-    c = rows.where((F.col("timestamp") >= a - F.expr("INTERVAL 1 HOUR")) & (F.col("timestamp") < a))
-    num, cat = dr.numeric_drift(b, c), dr.categorical_drift(b, c)
-    summary = dr.drift_summary(num, cat)
+    time = F.col("timestamp")
+    # All scorings of an event carry its time, so each period is cut out before the earliest scoring is chosen.
+    scored = read_table(spark, base, "scored_events")
+    b = checkpointed(first_scorings(dr.in_period(scored, *baseline)))
+    if b.isEmpty():
+        raise ValueError("drift baseline is missing: no scored rows in the baseline window")
+    c = checkpointed(first_scorings(scored.where((time >= a - F.expr("INTERVAL 1 HOUR")) & (time < a))))
+    folder = out_dir or job_dir(spark, "drift")
+    nothing = F.lit(None).cast("double")
+    dr.numeric_drift(b, c).select("feature", "ks_stat", nothing.alias("chi2"), "p_value", "drifted").unionByName(
+        dr.categorical_drift(b, c).select("feature", nothing.alias("ks_stat"), "chi2", "p_value", "drifted")).write.parquet(
+            f"{folder}/per_feature")
+    tested = spark.read.parquet(f"{folder}/per_feature")
+    summary = dr.drift_summary(tested.where("chi2 is null"), tested.where("chi2 is not null"))
     decision = dr.retrain_decision(summary, dr.target_psi(b, c))
     issues = dr.data_quality_profile(c).agg(
         F.coalesce(F.array_sort(F.collect_list("note")), F.array().cast("array<string>")).alias("data_quality_issues"))
     report = decision.withColumn("_k", F.lit(0)).join(issues.withColumn("_k", F.lit(0)), "_k").select(
         "drift_share", "drifted_features", "target_psi", "data_quality_issues", "should_retrain",
         F.col("reason").alias("retrain_reason"))
-    folder = out_dir or job_dir(spark, "drift")
-    nothing = F.lit(None).cast("double")
-    num.select("feature", "ks_stat", nothing.alias("chi2"), "p_value", "drifted").unionByName(
-        cat.select("feature", nothing.alias("ks_stat"), "chi2", "p_value", "drifted")).write.parquet(f"{folder}/per_feature")
     report.write.parquet(f"{folder}/report")
     stored = spark.read.parquet(f"{folder}/report")
     stored.where("should_retrain").select(a.alias("requested_at"), "retrain_reason").write.parquet(f"{folder}/retraining_requests")

@@ -99,10 +99,14 @@ def stream_velocity(spark: SparkSession, base: str, work: str | None = None) ->
 
 
 def stream_velocity_late(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Velocity as an arrival-ordered system sees it: 25 h of state, late rows kept."""
+    """Velocity as an arrival-ordered system sees it: 25 h of state, late rows kept, each transaction written once."""
+    def once(rows: DataFrame, before: Written) -> DataFrame:
+        dated = rows.select(*VELOCITY_OUT, F.to_date("timestamp").alias("event_date"))
+        return _unwritten(dated, before.on(_dates(dated, "event_date")), ["event_date", "event_id"])
+
     v = stream_velocity_frames(_parsed_stream(spark, base), DAY_MS + HOUR_MS, delivery_order=True)
     data, ckpt = _dirs(spark, "velocity-late", work)
-    run_to_sink(v.select(*VELOCITY_OUT), data, ckpt)
+    start_batches(v, data, ckpt, once, "event_date").awaitTermination()
     return spark.read.parquet(data).select(*VELOCITY_OUT)
 
 

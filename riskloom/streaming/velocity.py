@@ -99,6 +99,7 @@ def velocity_state_fn(retention_ms: int, delivery_order: bool):
                 # Seen so far, within retention of the newest delivered time; ties: delivered before e.
                 # Everything in the arrays was delivered no later than e; equal times all count.
                 cand = ms >= newest - retention_ms
+                cand[-1] = True  # a transaction counts itself, however late
                 same_id = np.full(len(ms), "", dtype=object)
                 vals = _frames(ms, same_id, cents, merch, ctry, t, "", cand)
             else:
@@ -119,7 +120,13 @@ def velocity_state_fn(retention_ms: int, delivery_order: bool):
 
 
 def stream_velocity_frames(parsed: DataFrame, retention_ms: int = DAY_MS, delivery_order: bool = False) -> DataFrame:
-    """Velocity per new event of a (streaming or static) DataFrame of parsed deliveries."""
+    """Velocity per new event of a stream of parsed deliveries.
+
+    A redelivery that comes after its event has left the state is emitted again, so
+    the writer has to look for it among the rows written.  An idle card keeps its
+    last events: a timeout by event time would drop late ones, and one by the clock
+    never lets a run over the present input end.
+    """
     staged = parsed.select("event_id", "timestamp", "card_id", "merchant_id", "merchant_category", "amount",
                            "currency", "country_code", "pos_type", "mcc",
                            "topic_partition", "msg_offset", "broker_ts",

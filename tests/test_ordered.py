@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.functions.ordered import running_ema, running_sums
+from riskloom.functions.ordered import percentiles, running_ema, running_sums
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +38,21 @@ def test_running_ema_equals_the_recurrence(shuffled):
             r = 0.1 * v + 0.9 * r
             expected.append(r)
         assert np.allclose(group["r"], expected, atol=1e-9)
+
+
+def test_percentiles_equal_interpolated_ranks(spark):
+    import random
+
+    import numpy as np
+    choose = random.Random(4)
+    groups = {"ties": [float(choose.randrange(-3, 4)) for _ in range(300)], "one": [7.25], "two": [-1e9, 2e-9],
+              "spread": [choose.lognormvariate(0, 8) * choose.choice([-1, 1]) for _ in range(500)], "none": [None, None]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double").repartition(5)
+    asked = [0.0, 0.1, 0.5, 0.95, 0.999, 1.0]
+    found = {r["g"]: r["q"] for r in percentiles(df, ["g"], "v", asked).collect()}
+    groups.pop("none")
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        np.testing.assert_allclose(found[g], np.quantile(values, asked), rtol=1e-9)
+    whole = percentiles(df, [], "v", [0.5]).first()["q"]
+    assert abs(whole[0] - np.median([v for vs in groups.values() for v in vs])) < 1e-12

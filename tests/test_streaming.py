@@ -94,3 +94,18 @@ def test_a_stream_that_goes_on_until_it_is_stopped(spark, sf0001, tmp_path):
     assert done.count() == done.select("event_id").distinct().count() == whole.count()
     same = done.select("event_id", "merchant_fraud_rate_30d", "merchant_avg_amount")
     assert same.exceptAll(whole.select(*same.columns)).count() == 0
+
+
+def test_arrival_ordered_velocity_counts_each_row_itself_once(spark, data_dir, tmp_path):
+    """Two increments, the second with the first records again; rows that arrive in order equal the batch result."""
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/txn_messages.parquet")
+    source, work = str(tmp_path / "txn_messages.parquet"), str(tmp_path / "late")
+    first = raw.where("broker_ts < timestamp '2025-04-12'")
+    first.coalesce(1).write.parquet(source)
+    streams.stream_velocity_late(spark, str(tmp_path), work=work)
+    raw.where("broker_ts >= timestamp '2025-04-12'").unionByName(first.orderBy("broker_ts").limit(60)).coalesce(1).write.mode("append").parquet(source)
+    late = streams.stream_velocity_late(spark, str(tmp_path), work=work)
+    batch = transactions.velocity_features(spark, f"{data_dir}/sf0.001").select(*late.columns)
+    assert late.count() == late.select("event_id").distinct().count() == batch.count()
+    assert late.where("tx_count_1m < 1 or distinct_merchants_1h < 1 or amount_max_1h <= 0").count() == 0
+    assert 0 < late.exceptAll(batch).count() < 0.2 * batch.count()
