@@ -29,7 +29,6 @@ from typing import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +41,10 @@ RUN = 5
 LAYERS = [(1, 250, 1.0), (200, None, 0.3)]
 #: A run counts as frequent if this share of a sample of so many texts holds it.
 SAMPLE, FREQUENT = 1000, 0.02
-#: Checksums counted in one task.
-RANGE_SIZE = 3_000_000
+#: Runs of all texts for each range of checksums; about a third of them are counted there.
+RANGE_SIZE = 6_000_000
+#: Up to so many ids are sent to every executor to find their texts; beyond that, the texts are shuffled.
+FEW_IDS = 1_000_000
 #: Order of runs that were not counted: behind those that were, frequent ones last.
 LATE, LAST = 2**31 - 2, 2**31 - 1
 BITS = 8  # of 64 each, in a bitmap
@@ -139,55 +140,64 @@ def look_ahead(texts: DataFrame) -> tuple[np.ndarray, int]:
     return np.array(sorted(r["run"] for r in often.collect()), np.int64), int(total / share)
 
 
-def cut_sets(texts: DataFrame, frequent: np.ndarray, ranges: int, percent: int) -> DataFrame:
-    """One row per document: id, size (number of distinct runs), key of its set (null without words), where = null.
+def sign(texts: DataFrame) -> DataFrame:
+    """Each document's id, number of distinct runs, and the key of its set (null without words)."""
+    def signs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            signed = [(len(runs), set_key(runs)) for runs in map(run_set, pdf.pop("text"))]
+            yield pdf.assign(size=[size for size, _ in signed], key=[key for _, key in signed])
 
-    One row per piece of a set: the runs to be counted in the range ``where`` of
-    checksums or, under a number below zero, those that fill up the listed ones.
-    """
+    return texts.mapInPandas(signs, f"id {texts.schema['id'].dataType.simpleString()}, size long, key binary")
+
+
+def in_layer(runs: np.ndarray, layer: int) -> np.ndarray:
+    """The same runs, the last bit telling the layer, so that layers are counted and listed apart."""
+    return runs & -2 | layer
+
+
+def cut_sets(texts: DataFrame, frequent: np.ndarray, ranges: int, percent: int) -> DataFrame:
+    """Pieces of the sets: the runs to be counted in the range ``where`` of checksums or,
+    under a number below zero, those that fill up the listed ones."""
     borders = np.array([LOW + i * 2**64 // ranges for i in range(1, ranges)], object).astype(np.int64)
 
+    kinds = pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64()
+
+    def batch_of(pieces: list[tuple]) -> pa.RecordBatch:
+        *columns, runs = zip(*pieces)
+        ends = pa.array(np.append(0, np.cumsum([len(r) for r in runs])), pa.int32())
+        lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(runs)))
+        return pa.record_batch([*map(pa.array, columns, kinds), lists], ["where", "layer", "key", "size", "counted", "runs"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[bytes] = set()
-        for batch in batches:
-            rows, values, ends = [], [np.empty(0, np.int64)], [0]
-
-            def add(where: int | None, layer: int | None, counted: int | None, runs: np.ndarray) -> None:
-                rows.append((name, where, layer, key, size, counted))
-                values.append(runs)
-                ends.append(ends[-1] + len(runs))
-
-            for name, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                runs = run_set(text.as_py())
-                key, size = set_key(runs), len(runs)
-                add(None, None, None, runs[:0])
-                if not size or key in known:
+        pieces = []
+        for text in (text for batch in batches for text in batch.column("text")):
+            runs = run_set(text.as_py())
+            key, size = set_key(runs), len(runs)
+            if not size or key in known:
+                continue
+            if len(known) == 100_000:
+                known.clear()
+            known.add(key)
+            often = np.isin(runs, frequent, assume_unique=True)
+            for layer, (least, most, share) in enumerate(LAYERS):
+                if size < least or most and size > most:
                     continue
-                if len(known) == 100_000:
-                    known.clear()
-                known.add(key)
-                often = np.isin(runs, frequent, assume_unique=True)
-                for layer, (least, most, share) in enumerate(LAYERS):
-                    if size < least or most and size > most:
-                        continue
-                    early = ~often if share == 1 else ~often & (runs < LOW + int(share * 2**64))
-                    counted = runs[early]
-                    cuts = [0, *np.searchsorted(counted, borders), len(counted)]
-                    for where, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        if a < b:
-                            add(where, layer, len(counted), counted[a:b])
-                    lacking = size - int(needed_at_least(size, percent)) + 1 - len(counted)
-                    if lacking > 0:
-                        late = np.concatenate([runs[~early & ~often], runs[often]])[:lacking]
-                        add(-1 - key[0] * ranges // 256, layer, len(counted), late)
-            if rows:
-                kinds = batch.schema.field("id").type, pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64()
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values)))
-                yield pa.record_batch([*columns, lists], ["id", "where", "layer", "key", "size", "counted", "runs"])
-
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"id {kind}, where int, layer int, key binary, size long, counted long, runs array<long>")
+                early = ~often if share == 1 else ~often & (runs < LOW + int(share * 2**64))
+                counted = in_layer(runs[early], layer)
+                cuts = [0, *np.searchsorted(counted, borders), len(counted)]
+                pieces += [(where, layer, key, size, len(counted), counted[a:b]) for where, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                lacking = size - int(needed_at_least(size, percent)) + 1 - len(counted)
+                if lacking > 0:
+                    late = np.concatenate([runs[~early & ~often], runs[often]])[:lacking]
+                    pieces.append((-1 - key[0] * ranges // 256, layer, key, size, len(counted), in_layer(late, layer)))
+            if len(pieces) > 10_000:
+                yield batch_of(pieces)
+                pieces = []
+        if pieces:
+            yield batch_of(pieces)
+
+    return texts.select("text").mapInArrow(cut, "where int, layer int, key binary, size long, counted long, runs array<long>")
 
 
 def _held_by_several(frequent: np.ndarray):
@@ -195,40 +205,37 @@ def _held_by_several(frequent: np.ndarray):
     def count(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         # Equal texts of different tasks sent the same piece.
-        names = pc.rank(pc.binary_join_element_wise(table["key"], pc.cast(pc.cast(table["layer"], pa.string()), pa.binary()), b""), tiebreaker="dense")
-        table = table.take(pa.array(np.sort(np.unique(names.to_numpy(), return_index=True)[1])))
+        names = pd.DataFrame({"key": table["key"].to_pandas(), "layer": table["layer"].to_numpy()})
+        table = table.filter(pa.array(~names.duplicated().to_numpy()))
         lists = table["runs"].combine_chunks()
         runs, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-        owner = np.repeat(np.arange(len(sizes)), sizes)
         if table["where"][0].as_py() < 0:
-            held = np.where(np.isin(runs, frequent), LAST, LATE)
+            held = np.where(np.isin(in_layer(runs, 0), in_layer(frequent, 0)), LAST, LATE)
         else:
-            layer = table["layer"].to_numpy()[owner]
-            held = np.zeros(len(runs), np.int64)
-            for one in np.unique(layer):
-                _, same, total = np.unique(runs[layer == one], return_inverse=True, return_counts=True)
-                held[layer == one] = total[same]
+            _, same, total = np.unique(runs, return_inverse=True, return_counts=True)
+            held = total[same]
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         kept = held > 1
+        several = np.bincount(owner[kept & (held < LATE)], minlength=len(sizes))
         ends = np.append(0, np.cumsum(np.bincount(owner[kept], minlength=len(sizes)))).astype(np.int32)
         shared = pa.StructArray.from_arrays([pa.array(held[kept], pa.int64()), pa.array(runs[kept], pa.int64())], ["held", "run"])
-        return table.drop_columns(["where", "runs"]).append_column("shared", pa.ListArray.from_arrays(pa.array(ends), shared))
+        return (table.drop_columns(["where", "runs"]).append_column("several", pa.array(several, pa.int64()))
+                .append_column("shared", pa.ListArray.from_arrays(pa.array(ends), shared)))
 
     return count
 
 
 def listed_sets(pieces: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """One row per set and run that it is listed under: layer, run, key, size, and the run's place in the set."""
-    kinds = "layer int, key binary, size long, counted long, shared array<struct<held: long, run: long>>"
+    """One row per set and run that it is listed under: run, key, size, and the run's place in the set."""
+    kinds = "layer int, key binary, size long, counted long, several long, shared array<struct<held: long, run: long>>"
     shared = pieces.groupBy("where").applyInArrow(_held_by_several(frequent), kinds)
     sets = shared.where(F.size("shared") > 0).groupBy("layer", "key").agg(
-        F.first("size").alias("size"), F.first("counted").alias("counted"),
-        F.array_sort(F.flatten(F.collect_list("shared"))).alias("shared"))
-    # Runs that no other set holds come first.
-    alone = F.col("counted") - F.size(F.filter("shared", lambda r: r["held"] < LATE))
-    first = F.col("size") - needed_at_least(F.col("size"), percent) + 1 - alone
-    listed = sets.where(first > 0).select("layer", "key", "size", alone.alias("alone"),
-                                          F.posexplode(F.slice("shared", F.lit(1), first.cast("int"))).alias("at", "one"))
-    return listed.select("layer", F.col("one.run").alias("run"), "key", "size", (F.col("alone") + F.col("at") + 1).alias("place"))
+        F.first("size").alias("size"), (F.first("counted") - F.sum("several")).alias("alone"), F.collect_list("shared").alias("shared"))
+    # Runs that no other set holds come first; most sets have nothing else among their first runs.
+    first = F.col("size") - needed_at_least(F.col("size"), percent) + 1 - F.col("alone")
+    ranked = F.slice(F.array_sort(F.flatten("shared")), F.lit(1), first.cast("int"))
+    listed = sets.where(first > 0).select("key", "size", "alone", F.posexplode(ranked).alias("at", "one"))
+    return listed.select(F.col("one.run").alias("run"), "key", "size", (F.col("alone") + F.col("at") + 1).alias("place"))
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -243,7 +250,9 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def tile_pairs(listed: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     """Pairs of a list, of different labels, that could share enough runs by size, places and bitmaps.
 
-    ``listed`` has the columns of ``listed_sets`` and ``label``; ``maps`` has key and bits.
+    ``listed`` has the columns of ``listed_sets``, ``label``, and whether the set is
+    ``outside`` the largest family of its list; ``maps`` has key and bits.  The sets of
+    that family are joined already, and meet only those outside.
     """
     rows = listed.join(maps, "key")
     band = F.floor(F.log("size") / F.log(F.lit(1.02 * 100 / percent))).cast("int")
@@ -257,8 +266,11 @@ def tile_pairs(listed: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     fits = ((s("label") != l("label")) & (F.struct(s("size"), s("key")) < F.struct(l("size"), l("key")))
             & (1 + F.least(s("size") - s("place"), l("size") - l("place")) >= least)
             & (s("size") + l("size") - apart >= 2 * least))
-    same = (s("layer") == l("layer")) & (s("run") == l("run")) & (s("band") == l("band"))
-    return smaller.join(larger, same & fits).select(s("key").alias("a"), l("key").alias("b")).distinct()
+    same = (s("run") == l("run")) & (s("band") == l("band"))
+    outside = smaller.where("outside").join(larger, same & fits)
+    inside = smaller.where("not outside").join(larger.where("outside"), same & fits)
+    pair = s("key").alias("a"), l("key").alias("b")
+    return outside.select(*pair).union(inside.select(*pair)).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
@@ -273,22 +285,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = _texts(docs, id_col, text_col)
     frequent, runs = look_ahead(texts)
     ranges = max(runs // RANGE_SIZE, docs.sparkSession.sparkContext.defaultParallelism)
-    cut = checkpointed(cut_sets(texts, frequent, ranges, percent))
-    signed = cut.where("where is null").select("id", "size", "key")
+    signed = checkpointed(sign(texts))
     distinct = checkpointed(signed.where("key is not null").groupBy("key").agg(F.min("id").alias("least"), F.first("size").alias("size")))
-    pieces = cut.where("where is not null").drop("id")
-    listed = checkpointed(listed_sets(pieces, frequent, percent))
+    listed = checkpointed(listed_sets(cut_sets(texts, frequent, ranges, percent), frequent, percent))
 
-    hubs = listed.groupBy("layer", "run").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
-    met = checkpointed(listed.join(hubs.drop("last"), ["layer", "run"]))
+    hubs = listed.groupBy("run").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
+    met = checkpointed(listed.join(hubs.drop("last"), "run"))
     wanted = met.select("key").distinct()
     sets = checkpointed(_sets(texts, distinct, wanted))
     stars = checkpointed(compare(met.where("key <> hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent))
 
     roots = components(stars)
     labelled = met.drop("hub").join(roots, met.key == roots.node, "left").withColumn("label", F.coalesce("root", "key")).drop("node", "root")
-    open_lists = labelled.groupBy("layer", "run").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    left = checkpointed(labelled.join(open_lists.select("layer", "run"), ["layer", "run"]))
+    families = labelled.groupBy("run", "label").agg(F.count(F.lit(1)).alias("members")).groupBy("run").agg(
+        F.count(F.lit(1)).alias("families"), F.max_by("label", F.struct("members", "label")).alias("main"))
+    left = checkpointed(labelled.join(families.where("families > 1"), "run").withColumn("outside", F.col("label") != F.col("main"))
+                        .drop("families", "main"))
     links = stars.unionByName(compare(tile_pairs(left, sets.select("key", "bits"), percent), sets, percent))
 
     roots = components(checkpointed(links))
@@ -308,7 +320,9 @@ def _sets(texts: DataFrame, distinct: DataFrame, wanted: DataFrame) -> DataFrame
             yield pd.DataFrame({"key": [set_key(s) for s in sets], "runs": sets,
                                 "bits": [bitmap(s) for s in sets]})
 
-    ids = distinct.join(wanted, "key", "left_semi").select(F.col("least").alias("_id")).distinct()
+    ids = checkpointed(distinct.join(wanted, "key", "left_semi").select(F.col("least").alias("_id")).distinct())
+    if ids.count() <= FEW_IDS:
+        ids = F.broadcast(ids)
     own = texts.join(ids, F.col("id").eqNullSafe(F.col("_id")), "left_semi").select("text")
     built = own.mapInPandas(build, "key binary, runs array<long>, bits array<long>")
     return built.join(wanted, "key", "left_semi").dropDuplicates(["key"])
