@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.constants import DAY_MS, HOUR_MS
+from riskloom.functions.constants import VELOCITY_FIELDS
 from riskloom.operators import feature_store as fs
 from riskloom.operators import labels as lb
 from riskloom.operators import scored as sc
@@ -19,9 +19,9 @@ from riskloom.operators import telemetry as tm
 from riskloom.operators.velocity import repaired, velocity_features, velocity_frames, velocity_repairs
 from riskloom.session import checkpointed, job_dir
 from riskloom.sources import topic
-from riskloom.sources.tables import read_table, table_path
+from riskloom.sources.tables import open_table, read_table, table_path
 from riskloom.streaming.runner import Written, read_table_stream, run_in_batches, run_to_sink, start_batches
-from riskloom.streaming.velocity import stream_velocity_frames
+from riskloom.streaming.velocity import delivered_frames
 
 
 def _dirs(spark: SparkSession, name: str, work: str | None) -> tuple[str, str]:
@@ -54,10 +54,6 @@ def read_transaction_topic(spark: SparkSession, base: str, work: str | None = No
     return spark.read.parquet(data).select(*topic.TOPIC_COLUMNS)
 
 
-def _parsed_stream(spark: SparkSession, base: str) -> DataFrame:
-    return topic.parsed_records(read_table_stream(spark, table_path(base, "txn_messages")))
-
-
 def start_velocity(spark: SparkSession, base: str, root: str,
                    finish: Callable[[DataFrame], DataFrame] = lambda frames: frames, every: str | None = None) -> StreamingQuery:
     """Write transactions with their velocity to ``root``/data as they arrive, and rejected records to ``root``/quarantine.
@@ -99,14 +95,28 @@ def stream_velocity(spark: SparkSession, base: str, work: str | None = None) ->
 
 
 def stream_velocity_late(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Velocity as an arrival-ordered system sees it: 25 h of state, late rows kept, each transaction written once."""
-    def once(rows: DataFrame, before: Written) -> DataFrame:
-        dated = rows.select(*VELOCITY_OUT, F.to_date("timestamp").alias("event_date"))
-        return _unwritten(dated, before.on(_dates(dated, "event_date")), ["event_date", "event_id"])
+    """Velocity as an arrival-ordered system sees it: late rows are kept, and each transaction is written once.
+
+    What earlier batches wrote was delivered before.  A batch reads the dates of its
+    own transactions and the day before each, and of later dates only the cards' newest times.
+    """
+    stored = ("event_id", "timestamp", "card_id", "merchant_id", "country_code", "amount", "event_date")
+
+    def frames(rows: DataFrame, before: Written) -> DataFrame:
+        parsed = topic.parsed_records(rows).withColumn("event_date", F.to_date("timestamp"))
+        parsed = checkpointed(topic.first_deliveries(parsed))
+        dates = _dates(parsed, "event_date")
+        past = before.on([d - timedelta(days=ago) for d in dates for ago in (0, 1)])
+        new = _unwritten(parsed, past, ["event_date", "event_id"])
+        newest = None
+        if past is not None and dates:
+            newest = before.since(min(dates)).groupBy("card_id").agg(F.max("timestamp").alias("timestamp"))
+        found = delivered_frames(new, past, newest).drop("timestamp", "card_id")
+        return new.select(*stored).join(found, "event_id")
 
-    v = stream_velocity_frames(_parsed_stream(spark, base), DAY_MS + HOUR_MS, delivery_order=True)
     data, ckpt = _dirs(spark, "velocity-late", work)
-    start_batches(v, data, ckpt, once, "event_date").awaitTermination()
+    stream = read_table_stream(spark, table_path(base, "txn_messages"))
+    start_batches(stream, data, ckpt, frames, "event_date").awaitTermination()
     return spark.read.parquet(data).select(*VELOCITY_OUT)
 
 
@@ -251,15 +261,24 @@ def stream_label_join(spark: SparkSession, base: str, max_delay_days: int = 90,
                             _landed(spark, base, root, "fraud_labels"), max_delay_days)
 
 
-def repair_streamed_velocity(spark: SparkSession, base: str, table: str | None = None, out: str | None = None) -> DataFrame:
+def corrected_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """The velocity table that ``stream_velocity_late`` keeps at ``root``, with the latest repair of each row."""
+    stored = spark.read.parquet(f"{root}/data").select(*VELOCITY_OUT)
+    kept = open_table(spark, f"{root}/repairs", stored.select("event_id", *VELOCITY_FIELDS, F.current_timestamp().alias("repaired_at")).schema)
+    latest = kept.groupBy("event_id").agg(F.max_by(F.struct(*VELOCITY_FIELDS), "repaired_at").alias("r")).select("event_id", "r.*")
+    return repaired(stored, latest)
+
+
+def repair_streamed_velocity(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Correct the streamed velocity values that late transactions left wrong; returns the corrected rows.
 
-    ``table`` is the folder of a stored velocity table; without it, the topic is
-    streamed first.  The corrected table is written to the new folder ``out``, as
-    what is being read can't be replaced safely; repairing that one finds nothing.
+    ``root`` is the folder of ``stream_velocity_late``, which first reads what is new in the
+    topic.  Only rows that change are written, to the table's own repairs, which
+    ``corrected_velocity`` applies.  A second run finds nothing to repair.
     """
-    stored = spark.read.parquet(table) if table else stream_velocity_late(spark, base)
-    true = velocity_features(topic.load_transactions(spark, base))
-    repairs = checkpointed(velocity_repairs(stored, true))
-    repaired(stored, repairs).write.parquet(out or job_dir(spark, "velocity-repaired"))
+    root = root or job_dir(spark, "velocity-late")
+    stream_velocity_late(spark, base, work=root)
+    repairs = checkpointed(velocity_repairs(corrected_velocity(spark, root), velocity_features(topic.load_transactions(spark, base))))
+    (repairs.select("event_id", *VELOCITY_FIELDS, F.current_timestamp().alias("repaired_at"))
+     .write.mode("append").parquet(f"{root}/repairs"))
     return repairs

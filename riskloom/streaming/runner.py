@@ -62,6 +62,11 @@ class Written:
         rows = self.spark.read.option("basePath", self.sink).parquet(f"{self.sink}/{self.date_col}={{{wanted}}}")
         return rows.where(F.col("batch") < self.number)
 
+    def since(self, day: date) -> DataFrame:
+        """Rows of ``day`` and all later dates."""
+        rows = self.spark.read.parquet(self.sink)
+        return rows.where((F.col(self.date_col) >= F.lit(day)) & (F.col("batch") < self.number))
+
 
 def start_batches(stream: DataFrame, sink: str, checkpoint: str, make: Callable[[DataFrame, Written], DataFrame],
                   date_col: str, aside: Callable[[DataFrame, int], None] | None = None, every: str | None = None) -> StreamingQuery:
