@@ -291,24 +291,23 @@ def retrain_decision(summary: DataFrame, psi: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok")).alias("reason"))
 
 
-def drift_by_window(base_rows: DataFrame, cur_rows: DataFrame, cur_start=CUR_START, cur_end=CUR_END,
+def drift_by_window(base_rows: DataFrame, cur_rows: DataFrame,
                     width_minutes: int = 60, step_minutes: int = 15, features=NUMERIC_FEATURES,
                     min_effect: float = 0.0, alpha: float = 0.05) -> DataFrame:
     """KS drift of each numeric feature for one-hour windows every 15 minutes against the whole baseline.
 
     Windows are aligned to the UTC clock; a row falls in every window that covers
-    it.  A window that reaches beyond the current period holds the period's rows
-    only.  It ends with the period, and keeps its own start, which names it.  Between two consecutive values
+    it.  A window that reaches beyond the current rows' period keeps its own start
+    and end.  Between two consecutive values
     of a window the window's CDF is flat while the baseline's rises, so the
     statistic is the largest of |Fb(v) - Fc(v)| and |Fb(v-) - Fc(previous v)|
     over the window's own values: the baseline CDF is only needed at those
     values, which a running sum over the union of both sides provides.
     """
-    e = ts_lit(cur_end)
     win = F.window("timestamp", f"{width_minutes} minutes", f"{step_minutes} minutes")
     cur = (feature_values(cur_rows, features).select(win.alias("w"), "feature", "value")
            .select(F.col("w.start").alias("window_start"),
-                   F.least(F.col("w.end"), e).alias("window_end"), "feature", "value"))
+                   F.col("w.end").alias("window_end"), "feature", "value"))
     n_rows = (cur_rows.select(win.alias("w"))
               .select(F.col("w.start").alias("window_start"))
               .groupBy("window_start").agg(F.count(F.lit(1)).alias("n")))

@@ -13,8 +13,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskloom.sources.tables import add_missing
+from riskloom.sources.tables import add_missing, open_table
 
 DEFAULT_AS_OF = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
 TTL_DAYS = 30
@@ -175,10 +176,28 @@ def materialize_incremental(previous: DataFrame | None, view: DataFrame, key: st
     return _newest(previous.select(*cols).unionByName(new_rows), key, value_cols).select(*cols)
 
 
-def store_snapshot(snapshot: DataFrame, path: str, key: str, version: str) -> DataFrame:
-    """Keep a snapshot as one version of the table at ``path``, and return that version.
+def fold_into_snapshots(view: DataFrame, root: str, name: str, key: str, value_cols, start, end) -> DataFrame:
+    """Store the snapshot of ``name`` as of ``end`` as a new version under ``root``, and return it.
 
-    Storing the same version again changes nothing.
+    It starts from the newest complete version up to ``end`` and reads only the view's
+    rows since then; without one, from the view's own rows up to ``start``.  A version
+    is complete once it is listed in the table of versions.  An interval that was
+    folded before is only read, and earlier versions stay readable.
     """
-    versions = add_missing(snapshot.withColumn("version", F.lit(version)), path, ["version", key], ("version",))
-    return versions.where(F.col("version") == version).select(*snapshot.columns)
+    spark, path = view.sparkSession, f"{root}/{name}"
+    cols = [key, *value_cols, "event_timestamp", "created"]
+    version = str(end).replace(":", "").replace("-", "").replace(" ", "T")
+    listed = open_table(spark, f"{root}/versions", StructType.fromDDL("name string, version string, as_of string"))
+    last = (listed.where((F.col("name") == name) & (F.col("as_of").cast("timestamp") <= ts_lit(end)))
+            .orderBy(F.col("as_of").cast("timestamp").desc()).first())
+
+    def stored(v: str) -> DataFrame:
+        schema = view.select(*cols, F.lit("").alias("version")).schema
+        return spark.read.schema(schema).parquet(path).where(F.col("version") == v).select(*cols)
+
+    if last is None or last["version"] != version:
+        previous, since = (stored(last["version"]), last["as_of"]) if last else (None, start)
+        snapshot = materialize_incremental(previous, view, key, value_cols, since, end)
+        add_missing(snapshot.withColumn("version", F.lit(version)), path, ["version", key], ("version",))
+        spark.createDataFrame([(name, version, str(end))], listed.schema).write.mode("append").parquet(f"{root}/versions")
+    return stored(version)

@@ -25,7 +25,7 @@ def drift_readings(base_rows: DataFrame, rows: DataFrame, start, end) -> DataFra
     """The share of drifted features in each hour of traffic that ends on a quarter hour in (start, end]."""
     hour = F.expr("INTERVAL 1 HOUR")
     cur = rows.where((F.col("timestamp") >= ts_lit(start) - hour) & (F.col("timestamp") < ts_lit(end)))
-    flags = (drift_by_window(base_rows, cur, start, end).select("window_start", "feature", "drifted")
+    flags = (drift_by_window(base_rows, cur).select("window_start", "feature", "drifted")
              .unionByName(categorical_by_window(base_rows, cur)))
     drifted = flags.groupBy("window_start").agg(F.count_if("drifted").alias("n"))
     seen = cur.select(F.window("timestamp", "60 minutes", "15 minutes")["start"].alias("window_start")).distinct()

@@ -2,7 +2,7 @@
 logistic model and a per-threshold linear bandit (disjoint LinUCB).
 
 The buffer is bounded by design (the newest ``keep`` examples), so ranking it
-is a top-k query; model updates are one distributed aggregate per batch.
+is a top-k query; model updates follow one another, one small step per batch.
 Bandit state is a sum of per-row outer products, so fitting is a grouped
 aggregate and two halves fitted apart add up to the same state.
 """
@@ -10,8 +10,10 @@ aggregate and two halves fitted apart add up to the same state.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +23,8 @@ from riskloom.functions.constants import (
     FEATURE_NAMES, REWARD_FALSE_NEGATIVE, REWARD_FALSE_POSITIVE, REWARD_TRUE_NEGATIVE, REWARD_TRUE_POSITIVE,
     THRESHOLD_ARMS,
 )
+from riskloom.functions.ordered import running_sums
+from riskloom.session import checkpointed
 from riskloom.sources.tables import add_missing, open_table
 
 N_FEATURES = len(FEATURE_NAMES)
@@ -73,47 +77,86 @@ def scaler(batches: DataFrame) -> DataFrame:
                                 for i in range(N_FEATURES)]).alias("std"))
 
 
-def standardize(batches: DataFrame, fitted: DataFrame | None = None) -> DataFrame:
+def standardize(batches: DataFrame, fitted: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """z = (feature - mean) / std per position, with the scaler frozen from batch 0."""
     fitted = fitted if fitted is not None else scaler(batches)
     j = batches.withColumn("_k", F.lit(0)).join(F.broadcast(fitted.withColumn("_k", F.lit(0))), "_k")
     z = F.transform(F.sequence(F.lit(0), F.lit(N_FEATURES - 1)),
                     lambda i: (F.col("features")[i].cast("double") - F.col("mean")[i]) / F.col("std")[i])
-    return j.select("batch_id", "timestamp", "label", z.alias("z"))
+    return j.select(*keep, "batch_id", "timestamp", "label", z.alias("z"))
 
 
-def online_update(z_rows: DataFrame, l2: float = L2, class_weights=CLASS_WEIGHTS, eta0: float = 0.1):
-    """Incremental logistic regression: one weighted mini-batch gradient step per batch.
+def learned_batches(z_rows: DataFrame, start: list[float] | None = None, l2: float = L2, class_weights=CLASS_WEIGHTS,
+                    eta0: float = 0.1) -> DataFrame:
+    """Incremental logistic regression: one weighted gradient step per batch, one row per batch.
 
-    Returns (weights, intercept, per-batch history).  Each step is one Spark
-    aggregate over that batch's rows; only 22 numbers per batch reach the driver.
+    ``before`` and ``after`` are the model around the step: the weights, then the
+    intercept.  It begins as ``start``, or as zeros.  Each step needs the one before
+    it, so one task reads the batches in order and holds one slice of them at a time.
     """
-    data = z_rows.cache()
-    batch_ids = [r["batch_id"] for r in data.select("batch_id").distinct().orderBy("batch_id").collect()]
-    w = np.zeros(N_FEATURES)
-    c = 0.0
-    history = []
-    for t, bid in enumerate(batch_ids):
-        wl = F.array(*[F.lit(float(v)) for v in w])
-        margin = F.aggregate(F.zip_with("z", wl, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x) + F.lit(c)
-        p = 1 / (1 + F.exp(-margin))
-        cw = F.when(F.col("label") == 1, F.lit(class_weights[1])).otherwise(F.lit(class_weights[0]))
-        resid = cw * (p - F.col("label"))
-        loss = -cw * (F.col("label") * F.log(F.greatest(p, F.lit(1e-15)))
-                      + (1 - F.col("label")) * F.log(F.greatest(1 - p, F.lit(1e-15))))
-        g = (data.where(F.col("batch_id") == bid)
-             .agg(*[F.sum(resid * F.col("z")[i]).alias(f"g{i}") for i in range(N_FEATURES)],
-                  F.sum(resid).alias("gc"), F.sum(cw).alias("wsum"), F.sum(loss).alias("loss"),
-                  F.max("timestamp").alias("t"))
-             .collect()[0])
-        wsum = g["wsum"] or 1.0
-        grad = np.array([g[f"g{i}"] for i in range(N_FEATURES)]) / wsum + l2 * w
-        eta = eta0 / math.sqrt(1.0 + t)
-        w = w - eta * grad
-        c = c - eta * g["gc"] / wsum
-        history.append((int(bid), t + 1, float(g["loss"] / wsum), float(np.linalg.norm(w)), float(g["t"])))
-    data.unpersist()
-    return w, c, history
+    schema = ("batch_id long, update_count long, batch_size long, fraud_rate double, loss double, weight_norm double, "
+              "batch_time double, before array<double>, after array<double>")
+
+    def learn(slices: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = np.array(start or [0.0] * (N_FEATURES + 1))
+        for batches in slices:
+            rows = []
+            for batch in batches.itertuples(index=False):
+                x = np.column_stack([np.stack(batch.z), np.ones(len(batch.z))])
+                y = np.asarray(batch.label)
+                weight = np.where(y == 1, class_weights[1], class_weights[0])
+                p = 1 / (1 + np.exp(-np.clip(x @ model, -700, 700)))
+                sure = np.maximum(np.where(y == 1, p, 1 - p), 1e-15)
+                gradient = (weight * (p - y)) @ x / weight.sum() + l2 * np.append(model[:-1], 0.0)
+                after = model - eta0 / math.sqrt(1.0 + batch.batch_id) * gradient
+                rows.append((batch.batch_id, batch.batch_id + 1, len(y), float(y.mean()), float(-(weight * np.log(sure)).sum() / weight.sum()),
+                             float(np.linalg.norm(after[:-1])), batch.batch_time, model, after))
+                model = after
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+
+    batches = z_rows.groupBy("batch_id").agg(F.collect_list(F.struct("timestamp", "label", "z")).alias("r"), F.max("timestamp").alias("batch_time"))
+    return (batches.select("batch_id", "batch_time", F.col("r.label").alias("label"), F.col("r.z").alias("z"))
+            .repartition(1).sortWithinPartitions("batch_id").mapInPandas(learn, schema))
+
+
+def margin(model: Column) -> Column:
+    """Weights times the standardized features ``z``, plus the intercept."""
+    products = F.zip_with("z", F.slice(model, 1, N_FEATURES), lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda s, x: s + x) + model[N_FEATURES]
+
+
+def learn_from_examples(examples: DataFrame, root: str) -> DataFrame:
+    """Learn complete batches of new examples with the model kept at ``root``; returns every example learned so far.
+
+    ``examples`` has event_id, seconds (of the outcome's report, which orders them), label,
+    features and base_score.  Each gets ``online_score``, from the model as it stood
+    before its batch.  Batches are cut and stored first, then learned from the last stored
+    model on, so a run that was stopped is completed by the next, and nothing is learned twice.
+    The inputs are standardized by the first batch for ever.
+    """
+    spark = examples.sparkSession
+    rows = examples.where(valid_example()).select("event_id", F.lit(0).cast("long").alias("batch_id"), F.col("seconds").alias("timestamp"),
+                                                  F.col("label").cast("int"), F.col("features").cast("array<double>"), "base_score")
+    cut = open_table(spark, f"{root}/examples", rows.schema)
+    new = checkpointed(rows.join(cut.select("event_id"), "event_id", "left_anti").select(*rows.columns))
+    before = cut.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+    complete = new.count() // BATCH_SIZE * BATCH_SIZE
+    ranked = running_sums(new.withColumn("one", F.lit(1)), [], [F.col("timestamp"), F.col("event_id")], ["one"]).where(F.col("cum_one") <= complete)
+    (ranked.withColumn("batch_id", (F.floor((F.col("cum_one") - 1) / BATCH_SIZE) + before).cast("long"))
+     .select(*rows.columns).write.mode("append").parquet(f"{root}/examples"))
+
+    stored = spark.read.schema(rows.schema).parquet(f"{root}/examples")
+    fitted = scaler(stored)
+    z = standardize(stored, fitted, ("event_id", "base_score"))
+    states = learned_batches(z.where("false")).crossJoin(fitted).schema
+    known = open_table(spark, f"{root}/models", states)
+    last = known.orderBy(F.desc("batch_id")).first()
+    ahead = z.where(F.col("batch_id") > last["batch_id"]) if last else z
+    (learned_batches(ahead, last["after"] if last else None).crossJoin(F.broadcast(fitted)).select(*states.names)
+     .write.mode("append").parquet(f"{root}/models"))
+    models = spark.read.schema(states).parquet(f"{root}/models").select("batch_id", "before")
+    return z.join(models, "batch_id").select("event_id", "batch_id", "label", "base_score",
+                                             (1 / (1 + F.exp(-margin(F.col("before"))))).alias("online_score"))
 
 
 def online_score(z_rows: DataFrame, weights, intercept: float, fitted_at: float | None,
@@ -122,9 +165,8 @@ def online_score(z_rows: DataFrame, weights, intercept: float, fitted_at: float
     stale = weights is None or fitted_at is None or (now is not None and now - fitted_at > STATE_TTL_SECONDS)
     if stale:
         return z_rows.select("batch_id", "timestamp", F.lit(0.5).alias("online_score"))
-    wl = F.array(*[F.lit(float(v)) for v in weights])
-    margin = F.aggregate(F.zip_with("z", wl, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x) + F.lit(intercept)
-    return z_rows.select("batch_id", "timestamp", (1 / (1 + F.exp(-margin))).alias("online_score"))
+    model = F.array(*[F.lit(float(v)) for v in [*weights, intercept]])
+    return z_rows.select("batch_id", "timestamp", (1 / (1 + F.exp(-margin(model)))).alias("online_score"))
 
 
 def batch_stats(batches: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import online as ol
+from riskloom.plans.decisions import scored_first
 from riskloom.session import job_dir
 from riskloom.sources.tables import read_table
 
@@ -26,26 +27,34 @@ def online_batch_stats(spark: SparkSession, base: str) -> DataFrame:
     return ol.batch_stats(feedback_buffer(spark, base))
 
 
-def _fitted(spark: SparkSession, base: str):
-    z = standardize_feedback(spark, base)
-    w, c, history = ol.online_update(z)
-    return z, w, c, history
-
-
 def online_update(spark: SparkSession, base: str) -> DataFrame:
     """Model state after each batch: update count, batch loss before the step and weight norm."""
-    _, _, _, history = _fitted(spark, base)
-    return spark.createDataFrame(history, "batch_id long, update_count long, loss double, weight_norm double, "
-                                          "batch_time double").select(
+    return ol.learned_batches(standardize_feedback(spark, base)).select(
         "batch_id", "update_count", "loss", "weight_norm",
         F.timestamp_micros(F.round(F.col("batch_time") * 1e6).cast("long")).alias("batch_time"))
 
 
 def online_score(spark: SparkSession, base: str, now: float | None = None) -> DataFrame:
     """Emitted examples scored by the model fitted on the buffer (0.5 if untrained or expired)."""
-    z, w, c, history = _fitted(spark, base)
-    fitted_at = history[-1][4] if history else None
-    return ol.online_score(z, w if history else None, c, fitted_at, now if now is not None else fitted_at)
+    z = standardize_feedback(spark, base)
+    last = ol.learned_batches(z).orderBy(F.desc("batch_id")).first()
+    if last is None:
+        return ol.online_score(z, None, 0.0, None, now)
+    *weights, intercept = last["after"]
+    return ol.online_score(z, weights, intercept, last["batch_time"], now if now is not None else last["batch_time"])
+
+
+def learn_from_outcomes(spark: SparkSession, base: str, state_path: str | None = None) -> DataFrame:
+    """Scores of an online model that learns each outcome once it is first reported, beside the base model's.
+
+    The model is kept at ``state_path`` (a new folder if not given), where the next run goes on.
+    """
+    reports = read_table(spark, base, "fraud_labels").groupBy("event_id").agg(
+        F.min_by("label", F.struct("reported_at", -F.col("label"))).alias("label"), F.min("reported_at").alias("reported_at"))
+    seconds = F.unix_micros("reported_at") / 1e6
+    examples = scored_first(spark, base).join(reports, "event_id").select(
+        "event_id", seconds.alias("seconds"), "label", "features", F.col("fraud_score").alias("base_score"))
+    return ol.learn_from_examples(examples, state_path or job_dir(spark, "online-model"))
 
 
 def online_learning_updates(spark: SparkSession, base: str) -> DataFrame:

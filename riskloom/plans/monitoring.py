@@ -60,7 +60,7 @@ def retrain_decision(spark: SparkSession, base: str, baseline=BASE, current=CUR)
 
 def drift_by_window(spark: SparkSession, base: str, baseline=BASE, current=CUR) -> DataFrame:
     b, c = windows(spark, base, baseline, current)
-    return dr.drift_by_window(b, c, *current)
+    return dr.drift_by_window(b, c)
 
 
 def drift_check(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, baseline=BASE,

@@ -105,18 +105,12 @@ def materialize_online_features(spark: SparkSession, base: str, start="2025-04-1
                                 end="2025-05-01T00:00:00Z", snapshot_root: str | None = None) -> DataFrame:
     """Fold card and merchant view rows of (start, end] into the online snapshots; returns the cards'.
 
-    Both are stored under ``snapshot_root`` (a new folder if not given) as the
-    version named by ``end``.  Earlier versions stay readable.
+    Both are kept under ``snapshot_root`` (a new folder if not given), where the next
+    run goes on from this one's version.
     """
     root = snapshot_root or job_dir(spark, "snapshots")
-    version = str(end).replace(":", "").replace("-", "")
-
-    def store(view: str, key: str, values: tuple[str, ...]) -> DataFrame:
-        snapshot = fs.materialize_incremental(None, read_table(spark, base, view), key, values, start, end)
-        return fs.store_snapshot(snapshot, f"{root}/{view}", key, version)
-
-    store("merchant_stats", "merchant_id", fs.MERCHANT_VALUES)
-    return store("card_stats", "card_id", fs.CARD_VALUES)
+    fs.fold_into_snapshots(read_table(spark, base, "merchant_stats"), root, "merchant_stats", "merchant_id", fs.MERCHANT_VALUES, start, end)
+    return fs.fold_into_snapshots(read_table(spark, base, "card_stats"), root, "card_stats", "card_id", fs.CARD_VALUES, start, end)
 
 
 def compromised_merchants(spark: SparkSession, base: str) -> DataFrame:

@@ -43,3 +43,21 @@ def test_point_in_time_never_sees_the_future(spark):
         cur = [r for r in rows if r[0] == c and t - dt.timedelta(days=30) <= r[4] <= t]
         want = max(cur, key=lambda r: (r[4], r[5]))[1] if cur else None
         assert got[e].risk_score == want, (e, t)
+
+
+def test_a_snapshot_goes_on_from_the_last_version(spark, tmp_path):
+    """The second run gets a view without the rows that the first one folded."""
+    import datetime as dt
+    from riskloom.operators import feature_store as fs
+    day = lambda d: dt.datetime(2025, 4, d, tzinfo=dt.timezone.utc)
+    schema = "card_id string, risk_score float, avg_spend_30d float, typical_countries string, event_timestamp timestamp, created timestamp"
+    rows = [("a", 0.1, 1.0, "DE", day(1), day(1)), ("b", 0.2, 2.0, "FR", day(3), day(3)), ("b", 0.3, 2.0, "FR", day(3), day(4)),
+            ("c", 0.4, 1.0, "DE", day(9), day(9)), ("a", 0.5, 1.0, "DE", day(8), day(8)), ("d", 0.6, 1.0, "DE", day(20), day(20))]
+    view = spark.createDataFrame(rows, schema)
+    fold = lambda v, start, end: {(r.card_id, round(r.risk_score, 1)) for r in fs.fold_into_snapshots(
+        v, str(tmp_path), "cards", "card_id", fs.CARD_VALUES, f"2025-04-{start}T00:00:00Z", f"2025-04-{end}T00:00:00Z").collect()}
+    assert fold(view.where("event_timestamp < '2025-04-05'"), "02", "05") == {("a", 0.1), ("b", 0.3)}
+    later = view.where("event_timestamp > '2025-04-05'")
+    assert fold(later, "05", "10") == {("a", 0.5), ("b", 0.3), ("c", 0.4)}
+    assert fold(view.where("false"), "05", "10") == {("a", 0.5), ("b", 0.3), ("c", 0.4)}
+    assert fold(view.where("false"), "02", "05") == {("a", 0.1), ("b", 0.3)}

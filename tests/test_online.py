@@ -1,6 +1,8 @@
 """Online learner and threshold bandit."""
 
 import datetime as dt
+import math
+import random
 
 from riskloom.operators import online as ol
 from riskloom.operators import scored as sc
@@ -69,3 +71,47 @@ def test_feedback_buffer_batches(spark):
     assert ol.skipped_examples(df).collect()[0].skipped == 5 + 5 - 1  # row 0 breaks both rules
     z = ol.standardize(ol.feedback_buffer(df)).where("batch_id = 0").collect()
     assert abs(sum(r.z[0] for r in z) / len(z)) < 1e-9
+
+
+def outcomes(spark, n):
+    """Made-up outcomes, reported one a minute: every fifth is a fraud, which the first two features show."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(n):
+        fraud = int(i % 5 == 0)
+        f = [rng.gauss(2 * fraud if k < 2 else 0, 1) for k in range(21)]
+        rows.append((f"e{i:04d}", 60.0 * i, fraud, f if i != 7 else f[:20], 0.5))
+    return spark.createDataFrame(rows, "event_id string, seconds double, label int, features array<double>, base_score double")
+
+
+def test_learning_in_several_runs_equals_one(spark, tmp_path):
+    whole = outcomes(spark, 1551)
+    one = {r.event_id: r for r in ol.learn_from_examples(whole, str(tmp_path / "one")).collect()}
+    for upto in (333, 333, 1021, 1551, 1551):  # repeated runs learn nothing twice
+        parts = {r.event_id: r for r in ol.learn_from_examples(whole.limit(upto).where(f"seconds < {60 * upto}"), str(tmp_path / "parts")).collect()}
+    assert parts.keys() == one.keys() and len(one) == 1500 and "e0007" not in one
+    assert all(parts[e].batch_id == r.batch_id and abs(parts[e].online_score - r.online_score) < 1e-9 for e, r in one.items())
+    assert {r.online_score for r in one.values() if r.batch_id == 0} == {0.5}
+    late = [r for r in one.values() if r.batch_id >= 10]
+    frauds, others = ([r.online_score for r in late if r.label == y] for y in (1, 0))
+    assert sum(a > b for a in frauds for b in others) > 0.9 * len(frauds) * len(others)
+    models = spark.read.parquet(str(tmp_path / "parts" / "models"))
+    assert models.count() == 15 and models.where("batch_size <> 100 or size(mean) <> 21 or update_count <> batch_id + 1").count() == 0
+
+
+def test_a_step_follows_the_gradient(spark):
+    """Two rows with one feature set: the first step from zeros is half the weighted residuals."""
+    rows = [(0, 5.0, 1, [1.0] + [0.0] * 20), (0, 6.0, 0, [-1.0] + [0.0] * 20)]
+    [step] = ol.learned_batches(spark.createDataFrame(rows, "batch_id long, timestamp double, label int, z array<double>")).collect()
+    assert abs(step.after[0] - 0.1 * 0.5) < 1e-12 and abs(step.after[21] - 0.1 * 0.5 * 49 / 51) < 1e-12
+    assert abs(step.loss - math.log(2)) < 1e-12 and step.batch_time == 6.0 and step.fraud_rate == 0.5
+    z = spark.createDataFrame(rows, "batch_id long, timestamp double, label int, z array<double>")
+    assert {r.online_score for r in ol.online_score(z, step.after[:21], step.after[21], 6.0, 6.0 + 86401).collect()} == {0.5}
+    scores = [r.online_score for r in ol.online_score(z, step.after[:21], step.after[21], 6.0, 7.0).orderBy("timestamp").collect()]
+    assert scores[0] > scores[1] and abs(scores[0] - 1 / (1 + math.exp(-step.after[0] - step.after[21]))) < 1e-12
+
+
+def test_batch_statistics(spark):
+    rows = [(0, 1.0, 1), (0, 3.0, 0), (0, 2.0, 0), (1, 4.0, 1)]
+    got = ol.batch_stats(spark.createDataFrame(rows, "batch_id long, timestamp double, label int")).orderBy("batch_id").collect()
+    assert [(r.update_count, r.batch_size, r.fraud_rate) for r in got] == [(1, 3, 0.3333), (2, 1, 1.0)]
