@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.constants import VELOCITY_FIELDS
+from riskloom.operators import drift as dr
 from riskloom.operators import feature_store as fs
 from riskloom.operators import labels as lb
 from riskloom.operators import scored as sc
@@ -232,6 +233,42 @@ def alerts_from_minutes(m: DataFrame) -> DataFrame:
     return tm.sustained_alerts(p95, err)
 
 
+def stream_drift_by_window(spark: SparkSession, base: str, work: str | None = None, baseline=(dr.BASE_START, dr.BASE_END),
+                           current=(dr.CUR_START, dr.CUR_END), lateness_minutes: int = 60) -> DataFrame:
+    """Drift of each hour of scored traffic, every 15 minutes, against the baseline.
+
+    A window is written once, to the folder ``windows``, when the newest event is ``lateness_minutes``
+    past its end; what comes later for it no longer counts.  The result also has the
+    windows that are still open when the input ends, as they stand.
+    """
+    root = work or job_dir(spark, "drift-windows")
+    reference = checkpointed(lb.first_scorings(dr.in_period(read_table(spark, base, "scored_events"), *baseline)))
+    time = F.unix_micros("timestamp")
+
+    def new_events(rows: DataFrame, before: Written) -> DataFrame:
+        dated = lb.first_scorings(dr.in_period(rows, *current)).withColumn("event_date", F.to_date("timestamp"))
+        return _unwritten(dated, before.on(_dates(dated, "event_date")), ["event_date", "event_id"])
+
+    def closed_before(number: int) -> int:
+        """The time up to which windows were closed when batch ``number`` began."""
+        newest = spark.read.parquet(f"{root}/data").where(F.col("batch") < number).agg(F.max(time)).first()[0]
+        return (newest or 0) - lateness_minutes * 60_000_000
+
+    def ending(after: int, upto: int | None = None) -> DataFrame:
+        rows = spark.read.parquet(f"{root}/data").where(time >= after - 3_600_000_000)
+        end = F.unix_micros("window_end")
+        return dr.drift_by_window(reference, rows).where((end > after) & (end <= upto if upto is not None else F.lit(True)))
+
+    def close(_: DataFrame, number: int) -> None:
+        ending(closed_before(number), closed_before(number + 1)).write.mode("overwrite").parquet(f"{root}/windows/batch={number}")
+
+    stream = read_table_stream(spark, table_path(base, "scored_events"))
+    query = start_batches(stream, f"{root}/data", f"{root}/_checkpoint", new_events, "event_date", close)
+    query.awaitTermination()
+    written = spark.read.parquet(f"{root}/windows").drop("batch")
+    return written.unionByName(ending(closed_before(1 << 40)))
+
+
 def _landed(spark: SparkSession, base: str, root: str, table: str) -> DataFrame:
     """A table's rows as its stream brought them so far."""
     stream = read_table_stream(spark, table_path(base, table))
