@@ -6,7 +6,7 @@ Texts are too many for one suffix array, so strings that can be equal are brough
 together first.  Each string's anchor is the 64-byte piece in it with the smallest
 hash; equal strings have equal anchors.  The strings with one anchor are a few
 hundred neighbouring ones, and travel as one stretch of text.  Stretches whose
-anchor appears once hold no repeats and stay.  The others are dealt to shards by
+anchor appears at one place only hold no repeats and stay.  The others are dealt to shards by
 anchor, and each shard builds the suffix array of its stretches: neighbours that
 share 400 bytes are repeats.  The rare anchor whose stretches overfill a shard gets
 several, merged by binary search.
@@ -44,9 +44,13 @@ def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts at which the anchor of the ``length``-byte strings changes, and the anchors' hashes."""
-    begins, found = [], []
+def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts at which the anchor of the ``length``-byte strings changes, the anchors' hashes, and which moved.
+
+    The same anchor at another place is a move, not a change, so a pattern that
+    repeats over and over stays in one piece.
+    """
+    begins, found, moved = [np.empty(0, "i8")], [np.empty(0, "i8")], [np.empty(0, bool)]
     for at in range(0, max(0, len(data) - length + 1), STEP):
         hashes = window_hashes(data[at:at + STEP + length - 1], ANCHOR)
         # Low bits hold the place, so of equal hashes the first is the smallest.
@@ -57,10 +61,13 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
             least = np.minimum(least[:-step], least[step:])
             width += step
         places = (least & np.uint64((1 << 24) - 1)).astype("i8")
-        opens = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+        anchor = hashes[places].view("i8")
+        changes = np.append(True, anchor[1:] != anchor[:-1])
+        opens = np.flatnonzero(changes)
         begins.append(opens + at)
-        found.append(hashes[places[opens]].view("i8"))
-    return (np.concatenate(begins), np.concatenate(found)) if begins else (np.empty(0, "i8"), np.empty(0, "i8"))
+        found.append(anchor[opens])
+        moved.append(np.logical_or.reduceat(np.append(False, places[1:] != places[:-1]) & ~changes, opens))
+    return np.concatenate(begins), np.concatenate(found), np.concatenate(moved)
 
 
 def group_weights(stretches: list[bytes], copies: list[int], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,15 +178,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             found = [anchors(np.frombuffer(t.encode(), np.uint8), length) for t in pdf["text"]]
-            yield pd.DataFrame({"id": pdf["id"], "hash": pdf["hash"], "begins": [b for b, _ in found], "anchors": [a for _, a in found]})
+            yield pd.DataFrame({"id": pdf["id"], "hash": pdf["hash"], "begins": [b for b, _, _ in found],
+                                "anchors": [a for _, a, _ in found], "moved": [m for _, _, m in found]})
 
     flat = texts.where(F.octet_length("text") >= length).select("key.id", "key.hash", "text")
-    marked = checkpointed(flat.mapInPandas(mark, f"{fields}, begins array<int>, anchors array<long>"))
+    marked = checkpointed(flat.mapInPandas(mark, f"{fields}, begins array<int>, anchors array<long>, moved array<boolean>"))
     # Strings from one begin up to the next share an anchor; -1 stands for the end of the text.
     stretch = F.transform("anchors", lambda a, i: F.struct(a.alias("anchor"), F.get("begins", i).alias("begin"),
-                                                           F.coalesce(F.get("begins", i + 1), F.lit(-1)).alias("next")))
+                                                           F.coalesce(F.get("begins", i + 1), F.lit(-1)).alias("next"),
+                                                           F.get("moved", i).alias("moved")))
     places = marked.select(F.struct("id", "hash").alias("key"), F.explode(stretch).alias("at")).select("key", "at.*")
-    repeated = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    repeated = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("moved").alias("moved")).where("n > 1 or moved").select("anchor")
     wanted = places.join(repeated, "anchor").groupBy("key").agg(F.collect_set(F.struct("anchor", "begin", "next")).alias("wanted"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -49,6 +49,17 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch):
         assert found[i]["kept"] == data[~marks].tobytes() and found[i]["n_bytes"] == len(data)
 
 
+def test_a_pattern_repeated_over_and_over_is_one_stretch(spark):
+    for pattern in (b"a", b"<td></td>"):
+        begins, found, moved = repeated_text.anchors(np.frombuffer(pattern * 100_000, np.uint8), 400)
+        assert len(begins) == len(found) == 1 and moved.all()
+    texts = ["x" * 150 + "start" + "ab" * 90, "ab" * 70 + "end", "c" * 99, "c" * 100, "d" * 101, "-" * 5000 + "tail"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in repeated_text.remove_repeats(docs, length=100).collect()}
+    for i, gone in enumerate(covered(texts, 100)):
+        assert bytes(found[i]["kept"]) == bytes(b for b, g in zip(texts[i].encode(), gone) if not g)
+
+
 def test_an_anchor_too_common_for_one_suffix_array(monkeypatch):
     monkeypatch.setattr(repeated_text, "SHARD_BYTES", 500)
     choose = random.Random(8)
