@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from riskloom.operators.velocity import velocity_frames
@@ -73,3 +74,10 @@ def test_a_card_with_half_of_all_rows_within_hours(spark):
         rows.append((f"e{i:04d}", max(t, 0), card, f"m{rnd.randint(0, 12)}", rnd.choice(["US", "GB", "us", "FR"]),
                      rnd.randint(1, 40) / 4))
     assert_brute_force(spark, rows)
+
+
+def test_rows_are_framed_in_smaller_tasks_than_other_shuffles_have(spark):
+    rows = spark.createDataFrame([("e", EPOCH, "c", "m", "US", 1.0)], SCHEMA)
+    plan = velocity_frames(rows)._jdf.queryExecution().executedPlan().toString()
+    framing = re.search(r"hashpartitioning\(_key#\d+, _hour#\d+L, (\d+)\), REPARTITION", plan)
+    assert int(framing[1]) > int(spark.conf.get("spark.sql.shuffle.partitions"))
