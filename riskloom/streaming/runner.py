@@ -86,7 +86,8 @@ def start_batches(stream: DataFrame, sink: str, checkpoint: str, make: Callable[
             made = make(rows, Written(spark, sink, date_col, number)).withColumn("batch", F.lit(number))
             if not number:
                 made.limit(0).drop(date_col, "batch").write.mode("overwrite").parquet(f"{sink}/{date_col}={Written.START}/batch=-1")
-            (made.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col, "batch").parquet(sink))
+            # Each date in few files, however many tasks made its rows; a large date is still shared between tasks.
+            (made.hint("rebalance", date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col, "batch").parquet(sink))
             if aside:
                 aside(rows, number)
         finally:

@@ -109,3 +109,13 @@ def test_arrival_ordered_velocity_counts_each_row_itself_once(spark, data_dir, t
     assert late.count() == late.select("event_id").distinct().count() == batch.count()
     assert late.where("tx_count_1m < 1 or distinct_merchants_1h < 1 or amount_max_1h <= 0").count() == 0
     assert 0 < late.exceptAll(batch).count() < 0.2 * batch.count()
+
+
+def test_a_date_goes_to_few_files_however_many_tasks_made_its_rows(spark, tmp_path):
+    from riskloom.streaming.runner import read_table_stream, start_batches
+    rows = spark.range(400).selectExpr("id", "date_add(date'2025-04-01', int(id % 5)) day")
+    rows.write.parquet(f"{tmp_path}/rows")
+    stream = read_table_stream(spark, f"{tmp_path}/rows")
+    start_batches(stream, f"{tmp_path}/data", f"{tmp_path}/ckpt", lambda new, _: new.repartition(16), "day").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/data").count() == 400
+    assert len(list((tmp_path / "data").glob("day=2025-*/batch=0/*.parquet"))) == 5
