@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -21,6 +21,7 @@ from riskloom.functions.constants import (
 )
 from riskloom.functions.ordered import percentiles, running_sums
 from riskloom.operators.feature_store import ts_lit
+from riskloom.session import checkpointed
 
 BASE_START, BASE_END = "2025-04-01T00:00:00Z", "2025-04-16T00:00:00Z"
 CUR_START, CUR_END = "2025-04-26T00:00:00Z", "2025-05-01T00:00:00Z"
@@ -303,39 +304,41 @@ def drift_by_window(base_rows: DataFrame, cur_rows: DataFrame,
     statistic is the largest of |Fb(v) - Fc(v)| and |Fb(v-) - Fc(previous v)|
     over the window's own values: the baseline CDF is only needed at those
     values, which a running sum over the union of both sides provides.
+
+    Values are counted once for each slot, a stretch of time that no window cuts, and meet
+    the baseline there.  Only these counts go to the windows that cover the slot.
     """
-    win = F.window("timestamp", f"{width_minutes} minutes", f"{step_minutes} minutes")
-    cur = (feature_values(cur_rows, features).select(win.alias("w"), "feature", "value")
-           .select(F.col("w.start").alias("window_start"),
-                   F.col("w.end").alias("window_end"), "feature", "value"))
-    n_rows = (cur_rows.select(win.alias("w"))
-              .select(F.col("w.start").alias("window_start"))
-              .groupBy("window_start").agg(F.count(F.lit(1)).alias("n")))
-    base_counts = (feature_values(base_rows, features).groupBy("feature", "value")
-                   .agg(F.count(F.lit(1)).alias("b")))
+    slot_minutes = math.gcd(width_minutes, step_minutes)
+    win = F.window("slot", f"{width_minutes} minutes", f"{step_minutes} minutes")
+    slot = F.window("timestamp", f"{slot_minutes} minutes")["start"].alias("slot")
+    n_rows = (cur_rows.select(slot).groupBy("slot").agg(F.count(F.lit(1)).alias("n")).select(win["start"].alias("window_start"), "n")
+              .groupBy("window_start").agg(F.sum("n").alias("n")))
+    base_counts = checkpointed(feature_values(base_rows, features).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("b")))
     base_tot = base_counts.groupBy("feature").agg(F.sum("b").alias("n_base"))
-
-    cur_counts = cur.groupBy("window_start", "window_end", "feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    cur_tot = cur_counts.groupBy("window_start", "feature").agg(F.sum("c").alias("n_cur"))
-    cur_cum = running_sums(cur_counts, ["window_start", "feature"], [F.col("value")], ["c"])
-
-    # Baseline rows at or below each value any window holds.
-    probe = cur_counts.select("feature", "value").distinct().select(
-        "feature", "value", F.lit(0).alias("b"), F.lit(1).alias("_side"))
-    steps = base_counts.select("feature", "value", "b", F.lit(0).alias("_side"))
-    at = running_sums(steps.unionByName(probe), ["feature"], [F.col("value"), F.col("_side")], ["b"])
-    fb = (at.where("_side = 1").select("feature", "value", F.col("cum_b").alias("b_le"))
-          .join(base_counts.select("feature", "value", F.col("b").alias("b_eq")), ["feature", "value"], "left"))
-
-    j = (cur_cum.join(cur_tot, ["window_start", "feature"]).join(fb, ["feature", "value"])
-         .join(base_tot, "feature"))
-    fc = F.col("cum_c") / F.col("n_cur")
-    fc_prev = (F.col("cum_c") - F.col("c")) / F.col("n_cur")
-    fb_le = F.col("b_le") / F.col("n_base")
-    fb_lt = (F.col("b_le") - F.coalesce(F.col("b_eq"), F.lit(0))) / F.col("n_base")
-    d = F.greatest(F.abs(fb_le - fc), F.abs(fb_lt - fc_prev))
-    ks = j.groupBy("window_start", "window_end", "feature").agg(
-        F.max(d).alias("ks_stat"), F.first("n_cur").alias("n_cur"), F.first("n_base").alias("n_base"))
+    in_slots = checkpointed(feature_values(cur_rows, features).select(slot, "feature", "value")
+                            .groupBy("slot", "feature", "value").agg(F.count(F.lit(1)).alias("c")))
+
+    # Baseline rows below, and at or below, each value any window holds.
+    probe = in_slots.select("feature", "value", F.lit(0).alias("b"), F.lit(1).alias("held"))
+    steps = (base_counts.select("feature", "value", "b", F.lit(0).alias("held")).unionByName(probe)
+             .groupBy("feature", "value").agg(F.sum("b").alias("b"), F.max("held").alias("held")))
+    fb = (running_sums(steps, ["feature"], [F.col("value")], ["b"]).where("held = 1").join(F.broadcast(base_tot), "feature")
+          .select("feature", "value", (F.col("cum_b") / F.col("n_base")).alias("fb_le"),
+                  ((F.col("cum_b") - F.col("b")) / F.col("n_base")).alias("fb_lt")))
+
+    # A window's values of a feature are sorted in one task.  Equal ones, of several slots, count at the last and first of them.
+    held = in_slots.join(fb, ["feature", "value"]).select(win["start"].alias("window_start"), "feature", "value", "c", "fb_le", "fb_lt")
+    whole = Window.partitionBy("window_start", "feature")
+    by_value = whole.orderBy("value")
+    j = held.select("*", F.sum("c").over(by_value.rowsBetween(Window.unboundedPreceding, 0)).alias("cum_c"),
+                    F.lag("value").over(by_value).alias("before"), F.lead("value").over(by_value).alias("after"),
+                    F.sum("c").over(whole).alias("n_cur"))
+    fc, fc_prev = F.col("cum_c") / F.col("n_cur"), (F.col("cum_c") - F.col("c")) / F.col("n_cur")
+    d = F.greatest(F.when(~F.col("after").eqNullSafe(F.col("value")), F.abs(F.col("fb_le") - fc)),
+                   F.when(~F.col("before").eqNullSafe(F.col("value")), F.abs(F.col("fb_lt") - fc_prev)))
+    ks = (j.groupBy("window_start", "feature").agg(F.max(d).alias("ks_stat"), F.first("n_cur").alias("n_cur"))
+          .join(F.broadcast(base_tot), "feature")
+          .withColumn("window_end", F.col("window_start") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(width_minutes))))
     out = ks.join(n_rows, "window_start")
     p = ks_p_value(F.col("ks_stat"), F.col("n_base").cast("double"), F.col("n_cur").cast("double"))
     return out.select("window_start", "window_end", "feature", F.col("n").cast("long"), "ks_stat",

@@ -101,6 +101,7 @@ def drift_check(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, baseline=BA
 def model_health_alerts(spark: SparkSession, base: str, start="2025-04-01T00:00:00Z", end="2025-05-01T00:00:00Z",
                         baseline=BASE) -> DataFrame:
     """When too many features had drifted, or too many transactions were flagged, for too long."""
-    rows = scored_first(spark, base)
+    # Both drift tests read the baseline and the current rows several times.
+    rows = checkpointed(scored_first(spark, base).select("timestamp", "features"))
     drift = health.drift_readings(dr.in_period(rows, *baseline), rows, start, end)
     return health.held_alerts(drift.unionByName(health.flag_rate_readings(flag_rate_ema(spark, base))), start, end)

@@ -90,3 +90,31 @@ def test_each_window_has_each_feature_once(spark, sf001):
     from riskloom.plans import monitoring
     out = monitoring.drift_by_window(spark, sf001)
     assert out.count() == out.select("window_start", "feature").distinct().count() > 0
+
+
+def test_drift_of_sliding_windows_against_the_definition(spark):
+    rnd = random.Random(4)
+    day = dt.datetime(2025, 4, 20)
+    base = scored(spark, rnd, 200)
+    times = [(f"e{i}", day + dt.timedelta(minutes=rnd.randint(0, 150))) for i in range(120)]
+    cur = scored(spark, rnd, 120, shift=5).drop("timestamp").join(spark.createDataFrame(times, "event_id string, timestamp timestamp"), "event_id")
+    amounts = [r.features[0] for r in base.collect()]
+    rows = [(r.timestamp, r.features[0]) for r in cur.collect()]
+    for width, step in ((60, 15), (50, 20)):
+        got = {r.s: r for r in dr.drift_by_window(base, cur, width, step).where("feature = 'amount'")
+               .withColumn("s", F.unix_seconds("window_start")).collect()}
+        known = {}
+        for t, amount in rows:
+            second = int(t.replace(tzinfo=dt.timezone.utc).timestamp())
+            first = second // (step * 60) * step * 60
+            for start in range(first, second - width * 60, -step * 60):
+                known.setdefault(start, []).append(amount)
+        assert got.keys() == known.keys()
+        assert all(got[s].n == len(v) and abs(got[s].ks_stat - ks(amounts, v)) < 1e-12 for s, v in known.items())
+
+
+def test_sliding_windows_take_the_rows_apart_once(spark):
+    rnd = random.Random(5)
+    base = scored(spark, rnd, 50)
+    plan = dr.drift_by_window(base, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan  # what is left to do reads counts that are kept
