@@ -1,9 +1,11 @@
-"""Boosted trees: what they learn and when they stop."""
+"""Boosted trees: what they learn, when they stop, and features built once for each job."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import boosting
+from riskloom.operators import boosting, training
+from riskloom.plans import models
 
 
 def test_trees_find_the_cut_that_separates_the_labels(spark):
@@ -30,3 +32,14 @@ def test_sums_of_a_level_equal_those_counted_row_by_row():
             for i, value in enumerate((a, c)):
                 expected[:, i, slots[node], value] += block.slope[row], block.curvature[row]
     assert np.allclose(sums, expected)
+
+
+@pytest.mark.parametrize("job", [models.retrain_model])
+def test_a_job_builds_its_features_once(spark, sf0001, monkeypatch, job):
+    built, features, fit, validate = [], models.features, training.fit_with_patience, training.cross_validate
+    monkeypatch.setattr(models, "features", lambda *a: built.append(a) or features(*a))
+    monkeypatch.setattr(training, "fit_with_patience", lambda rows, held: fit(rows, held, most=2))
+    monkeypatch.setattr(training, "cross_validate", lambda train, folds: validate(train, folds, rounds=1))
+    monkeypatch.setattr(training.ModelCache, "_models", {})
+    assert job(spark, sf0001).count() > 0
+    assert len(built) == 1
