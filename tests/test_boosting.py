@@ -34,7 +34,7 @@ def test_sums_of_a_level_equal_those_counted_row_by_row():
     assert np.allclose(sums, expected)
 
 
-@pytest.mark.parametrize("job", [models.retrain_model])
+@pytest.mark.parametrize("job", [models.score_transactions, models.retrain_model])
 def test_a_job_builds_its_features_once(spark, sf0001, monkeypatch, job):
     built, features, fit, validate = [], models.features, training.fit_with_patience, training.cross_validate
     monkeypatch.setattr(models, "features", lambda *a: built.append(a) or features(*a))
