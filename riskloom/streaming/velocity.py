@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import cents_to_amount, epoch_ms, mean_cents_2dp, to_cents
 from riskloom.functions.constants import DAY_MS, HOUR_MS, VELOCITY_FIELDS
-from riskloom.operators.velocity import COUNT_WIDTHS
+from riskloom.operators.velocity import COUNT_WIDTHS, TASKS_PER_PARTITION
 
 #: A transaction leaves the frames once it is this far behind its card's newest one.
 RETENTION_MS = DAY_MS + HOUR_MS
@@ -192,7 +192,9 @@ def delivered_frames(new: DataFrame, past: DataFrame | None = None, newest: Data
         for days in _whole_days(batches):
             yield _frames(days)
 
-    found = (copies.drop("_later", "amount").repartition("card_id", "day").sortWithinPartitions("card_id", "day")
+    # Sorting holds a task's rows in memory, so they go to more and smaller tasks than usual.
+    tasks = TASKS_PER_PARTITION * int(new.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = (copies.drop("_later", "amount").repartition(tasks, "card_id", "day").sortWithinPartitions("card_id", "day")
              .mapInPandas(look, FRAMES))
     values = {**{f"tx_count_{w}": F.col(f"n_{w}") for w in COUNT_WIDTHS},
               "amount_sum_1h": cents_to_amount(F.col("cents_1h")), "amount_avg_1h": mean_cents_2dp(F.col("cents_1h"), F.col("n_1h")),

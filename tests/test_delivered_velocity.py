@@ -69,3 +69,9 @@ def test_a_repair_settles_the_stored_table(spark, sf0001, tmp_path):
     stored = streams.corrected_velocity(spark, root).select(*true.columns)
     assert stored.count() == true.count() and stored.exceptAll(true).count() == 0
     assert streams.repair_streamed_velocity(spark, sf0001, root).count() == 0
+
+
+def test_frames_are_sorted_in_more_tasks_than_a_usual_shuffle_has(spark):
+    new = spark.createDataFrame(made_up(50, 3), SCHEMA)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert delivered_frames(new).rdd.getNumPartitions() >= 8 * usual
