@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import jaccard_join, lexical_search
@@ -42,6 +44,26 @@ def test_linked_documents_equal_all_pairs(spark, monkeypatch, layers):
     assert sorted(map(tuple, jaccard_join.near_duplicates(docs).collect())) == linked_groups(texts, 80)
 
 
+def test_runs_of_a_range_are_counted_in_little_memory():
+    choose = np.random.default_rng(3)
+    pieces = [np.unique(choose.integers(0, 10**7, 100)) for _ in range(20_000)]
+    pieces.append(pieces[0])
+    keys = [i.to_bytes(16) for i in range(20_000)] + [(0).to_bytes(16)]  # the first piece was sent twice
+    rows = {"where": [3], "layer": [0], "key": keys, "size": [100], "counted": [100]}
+    lists = pa.array(pieces, pa.list_(pa.int64()))
+    table = pa.table({name: pa.array(v * (len(keys) // len(v))) for name, v in rows.items()} | {"runs": lists})
+    table = pa.Table.from_batches(table.to_batches(max_chunksize=1000))
+    count = jaccard_join._held_by_several(np.empty(0, np.int64))
+    tracemalloc.start()
+    found = count(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * 8 * sum(map(len, pieces))
+    times = Counter(np.concatenate(pieces[:-1]).tolist())
+    assert found["several"].to_pylist() == [sum(times[r] > 1 for r in p.tolist()) for p in pieces[:-1]]
+    assert found["shared"][7].as_py() == [{"held": times[r], "run": r} for r in pieces[7].tolist() if times[r] > 1]
+
+
 def test_a_word_keeps_its_checksum_wherever_it_stands():
     words = [f"w{i % 50}é" for i in range(400)]
     runs = jaccard_join.run_set(" ".join(words))
