@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import jaccard_join, lexical_search
+from riskloom.llm import components, jaccard_join, lexical_search
 
 
 def linked_groups(texts, percent):
@@ -64,6 +64,40 @@ def test_runs_of_a_range_are_counted_in_little_memory():
     assert found["shared"][7].as_py() == [{"held": times[r], "run": r} for r in pieces[7].tolist() if times[r] > 1]
 
 
+def test_near_copies_are_compared_about_once_each(spark, monkeypatch):
+    choose = random.Random(8)
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(150):
+        copy = list(words)
+        for at in choose.sample(range(200), 2):
+            copy[at] = f"new{choose.randrange(3)}"
+        texts.append(" ".join(copy))
+    compared = []
+
+    def compare(pairs, sets, percent, compare=jaccard_join.compare):
+        compared.append(pairs.count())
+        return compare(pairs, sets, percent)
+
+    monkeypatch.setattr(jaccard_join, "compare", compare)
+    rows = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(map(tuple, rows)) == linked_groups(texts, 80)
+    assert sum(compared) < 2 * len(texts), compared
+
+
+def test_components_use_as_many_tasks_as_links_need(spark, monkeypatch):
+    links = spark.range(300).selectExpr("id % 100 + 1000 * (id % 3) as a", "(id + 3) % 100 + 1000 * (id % 3) as b")
+    graph = {}
+    for a, b in links.collect():
+        low, high = sorted((graph.setdefault(a, a), graph.setdefault(b, b)))
+        graph = {n: low if g == high else g for n, g in graph.items()}
+    for size in (10_000, 100):
+        monkeypatch.setattr(components, "LINKS_PER_TASK", size)
+        found = components.components(links)
+        assert found.rdd.getNumPartitions() <= 1 + 300 // size
+        assert dict(map(tuple, found.collect())) == {n: g for n, g in graph.items() if n != g}
+
+
 def test_a_word_keeps_its_checksum_wherever_it_stands():
     words = [f"w{i % 50}é" for i in range(400)]
     runs = jaccard_join.run_set(" ".join(words))
